@@ -1,0 +1,10 @@
+-- Clean log: valid deliveries, one row per transaction id, earliest delivery kept.
+SELECT txn_id,
+       arg_min(customer_id, loaded_at) AS customer_id,
+       arg_min(ts, loaded_at) AS ts,
+       arg_min(points, loaded_at) AS points,
+       min(loaded_at) AS first_loaded_at,
+       CAST(arg_min(ts, loaded_at) AS DATE) AS tx_date
+FROM point_transactions
+WHERE txn_id IS NOT NULL AND customer_id IS NOT NULL AND ts IS NOT NULL
+GROUP BY txn_id

@@ -1,0 +1,29 @@
+-- General snapshot features for 2024-06-01..2024-06-30 by direct range joins.
+WITH clean AS (
+  SELECT txn_id, arg_min(customer_id, loaded_at) AS customer_id, arg_min(ts, loaded_at) AS ts,
+         arg_min(points, loaded_at) AS points
+  FROM point_transactions
+  WHERE txn_id IS NOT NULL AND customer_id IS NOT NULL AND ts IS NOT NULL
+  GROUP BY txn_id),
+dates AS (
+  SELECT CAST(d AS DATE) AS as_of
+  FROM generate_series(DATE '2024-06-01', DATE '2024-06-30', INTERVAL 1 DAY) t(d)),
+win AS (
+  SELECT d.as_of, c.customer_id,
+         CAST(d.as_of - max(CAST(c.ts AS DATE)) AS INTEGER) AS recency_days,
+         CAST(count(DISTINCT CAST(c.ts AS DATE)) AS BIGINT) AS frequency_days,
+         CAST(coalesce(sum(CASE WHEN c.points > 0 THEN c.points END), 0) AS BIGINT) AS monetary_points
+  FROM dates d JOIN clean c
+    ON c.ts >= CAST(d.as_of - INTERVAL 21 DAY AS TIMESTAMP) AND c.ts < CAST(d.as_of AS TIMESTAMP)
+  GROUP BY 1, 2),
+hist AS (
+  SELECT d.as_of, c.customer_id, min(CAST(c.ts AS DATE)) AS first_day, count(*) AS n_tx,
+         count(DISTINCT CAST(c.ts AS DATE)) AS n_days,
+         coalesce(sum(CASE WHEN c.points > 0 THEN c.points END), 0) AS pos
+  FROM dates d JOIN clean c ON c.ts < CAST(d.as_of AS TIMESTAMP)
+  GROUP BY 1, 2)
+SELECT w.as_of, w.customer_id, w.recency_days, w.frequency_days, w.monetary_points,
+       CAST(w.as_of - h.first_day AS INTEGER) AS tenure_days,
+       CAST(h.n_tx // h.n_days AS BIGINT) AS txns_per_day,
+       CAST(h.pos AS DOUBLE) / h.n_days AS points_per_day
+FROM win w JOIN hist h USING (as_of, customer_id)
