@@ -140,3 +140,16 @@ def resume_backfill(spark: SparkSession, data_dir: str, store: str, start, stop,
             if per_table[t]:
                 write_snapshots(feature_table(snap, t), store, t, per_table[t])
     return reduce(DataFrame.unionByName, [stored_counts(spark, store, t, wanted) for t in tables])
+
+
+def check_store(spark: SparkSession, store: str, start, stop,
+                tables: Sequence[str] = ALL_TABLES) -> DataFrame:
+    """Quality report of a stored feature store: one row per table and date of the range."""
+    from lapse.operators.maintenance import quality_checks
+
+    dates = date_range(start, stop)
+    general = read_snapshots(spark, store, "general_features", FEATURE_SCHEMAS["general_features"],
+                             dates)
+    parts = [quality_checks(t, read_snapshots(spark, store, t, FEATURE_SCHEMAS[t], dates),
+                            general, dates) for t in tables]
+    return reduce(DataFrame.unionByName, parts)
