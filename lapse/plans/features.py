@@ -153,3 +153,46 @@ def check_store(spark: SparkSession, store: str, start, stop,
     parts = [quality_checks(t, read_snapshots(spark, store, t, FEATURE_SCHEMAS[t], dates),
                             general, dates) for t in tables]
     return reduce(DataFrame.unionByName, parts)
+
+
+def rebuild_after_late_rows(spark: SparkSession, data_dir: str, store: str, mark: Column,
+                            start, stop, tables: Sequence[str] = ALL_TABLES,
+                            raw: DataFrame | None = None) -> DataFrame:
+    """Bring stored snapshots up to date after late transactions, touching only what changed.
+
+    Late transactions (no delivery before ``mark``) decide the affected dates
+    (every date after a late row's day) and customers.  Only those customers'
+    rows are recomputed; each affected date is then replaced by the stored
+    rows of the other customers plus the recomputed ones.  Returns, per table
+    and date whose rows changed, the rows stored afterwards and the rows
+    added, removed or altered.
+    """
+    from lapse.operators.maintenance import affected_dates, changed_rows, late_transactions
+
+    raw = read_transactions(spark, data_dir) if raw is None else raw
+    late = materialise(late_transactions(raw, mark))
+    dates = sorted(r[0] for r in affected_dates(late, start, stop).select("as_of").collect())
+    empty = spark.createDataFrame([], "table_name string, as_of date, n_rows bigint, changed bigint")
+    if not dates:
+        return empty
+    who = late.select("customer_id").distinct()
+    mine = raw.join(who, "customer_id", "left_semi")
+    snap = materialise(build_snapshots(spark, data_dir, dates[0], dates[-1], "as_of",
+                                       "product_features" in tables,
+                                       where=lambda c: c.isin(dates), raw=mine))
+    reports = []
+    for t in tables:
+        old = read_snapshots(spark, store, t, FEATURE_SCHEMAS[t], dates)
+        new_rows = feature_table(snap, t)
+        old_mine = old.join(who, "customer_id", "left_semi")
+        diff = {r["as_of"]: r["changed"]
+                for r in changed_rows(old_mine, new_rows, FEATURE_SCHEMAS[t].fieldNames()).collect()}
+        touched = sorted(d for d, n in diff.items() if n > 0)
+        if not touched:
+            continue
+        merged = materialise(old.join(who, "customer_id", "left_anti")
+                             .unionByName(new_rows.select(*FEATURE_SCHEMAS[t].fieldNames())))
+        counts = write_snapshots(merged, store, t, touched)
+        changes = spark.createDataFrame([(d, diff[d]) for d in touched], "as_of date, changed bigint")
+        reports.append(counts.join(changes, "as_of").select("table_name", "as_of", "n_rows", "changed"))
+    return reduce(DataFrame.unionByName, reports) if reports else empty
