@@ -90,8 +90,9 @@ def replace_partitions(df: DataFrame, location: str, partition_col: str,
     """Replace the listed partitions of a table with the rows of ``df`` for them.
 
     Rows for unlisted values are not written.  Listed values with no rows end up
-    as empty partitions.  The write is a single dynamic-overwrite job, so a
-    rerun with the same input leaves the same table.
+    as empty partitions.  The rows go out in a single dynamic-overwrite job, so
+    a rerun with the same input leaves the same table.  ``df`` is read twice
+    (its partition values, then its rows), so callers pass materialised rows.
     """
     spark = df.sparkSession
     values = list(values)
@@ -99,14 +100,12 @@ def replace_partitions(df: DataFrame, location: str, partition_col: str,
         return
     typed = [to_date(v) for v in values] if partition_col == "as_of" else values
     rows = df.where(F.col(partition_col).isin(typed))
-    (rows.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col)
-     .parquet(location))
-    present = read_table(spark, location, None, partition_col, typed)
-    seen = set()
-    if present is not None:
-        seen = {r[0] for r in present.select(partition_col).distinct().collect()}
+    seen = {r[0] for r in rows.select(partition_col).distinct().collect()}
+    if seen:
+        (rows.write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_col)
+         .parquet(location))
     for value in typed:
         if value not in seen:
             _empty_partition(spark, df.schema, partition_col, location, value)
