@@ -92,7 +92,7 @@ def snapshot_features(daily: DataFrame, start=None, stop=None,
         if history == "as_of" else cust
     hist = daily.select(
         "*",
-        F.min(day).over(cust).alias("first_day"),
+        F.min(day).over(frame).alias("first_day"),
         F.count(F.lit(1)).over(frame).alias("h_days"),
         F.sum("txns").over(frame).alias("h_txns"),
         F.sum("earned").over(frame).alias("h_earned"),

@@ -99,17 +99,18 @@ def clean_log(raw: DataFrame) -> DataFrame:
     """One row per valid ``txn_id`` with its earliest delivery time and event date.
 
     All deliveries of a transaction carry the same customer, time and points;
-    the earliest delivery is taken so the choice is deterministic.  The
-    grouping is on ``txn_id`` (uniformly spread keys) with map-side partial
-    aggregation, so repeated deliveries collapse before the shuffle where they
-    share a file split.
+    the earliest delivery is taken so the choice is deterministic (deliveries
+    equal in ``txn_id`` and ``loaded_at`` are copies).  The grouping is on
+    ``txn_id`` (uniformly spread keys) with fixed-width buffers, so it runs as a
+    code-generated hash aggregate with map-side partial aggregation.
     """
-    first = F.min_by(F.struct("customer_id", "ts", "points"), F.col("loaded_at"))
+    at = F.col("loaded_at")
     return (raw.where(is_valid_delivery())
             .groupBy("txn_id")
-            .agg(first.alias("d"), F.min("loaded_at").alias("first_loaded_at"))
-            .select("txn_id", "d.customer_id", "d.ts", "d.points", "first_loaded_at",
-                    day_of("d.ts").alias("tx_date")))
+            .agg(F.min_by("customer_id", at).alias("customer_id"), F.min_by("ts", at).alias("ts"),
+                 F.min_by("points", at).alias("points"), F.min(at).alias("first_loaded_at"))
+            .select("txn_id", "customer_id", "ts", "points", "first_loaded_at",
+                    day_of("ts").alias("tx_date")))
 
 
 def current_customers(customers: DataFrame) -> DataFrame:
