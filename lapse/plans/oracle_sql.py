@@ -588,3 +588,54 @@ BY_QUERY = {
     "late_rows_affected_dates": LATE_ROW_DATES,
     "stream_late_arrival_monitor": ARRIVAL_MONITOR,
 }
+
+MODEL_FEATURE_NAMES = [
+    "recency_days", "frequency_days", "monetary_points", "tenure_days", "txns_per_day",
+    "points_per_day", "earned_21", "earned_14", "earned_7", "redeemed_21", "redeemed_14",
+    "redeemed_7", "share_chat", "share_reward", "share_checkin", "share_streak",
+    "chat_points_per_day", "txns_21", "txns_14", "txns_7", "active_days_21", "active_days_14",
+    "active_days_7", "mean_gap_days", "is_repeat"]
+
+_PROFILE_ROWS = "\nUNION ALL\n".join(
+    f"SELECT '{f}' AS feature, CAST(avg(CASE WHEN churned = 0 THEN {f} END) AS DOUBLE) AS mean_0, "
+    f"CAST(avg(CASE WHEN churned = 1 THEN {f} END) AS DOUBLE) AS mean_1 FROM dev"
+    for f in MODEL_FEATURE_NAMES)
+
+CLASS_PROFILE = f"""WITH tr AS ({TRAINING_TABLE}),
+dev AS (SELECT * FROM tr WHERE as_of < (SELECT max(as_of) FROM tr)),
+m AS ({_PROFILE_ROWS})
+SELECT feature, mean_0, mean_1, mean_0 - mean_1 AS diff,
+       CASE WHEN mean_1 = 0 THEN NULL ELSE mean_0 / mean_1 END AS ratio
+FROM m"""
+
+FEATURE_RANKS = f"""WITH p AS ({CLASS_PROFILE})
+SELECT feature, ratio, CAST(row_number() OVER (ORDER BY ratio DESC NULLS LAST, feature ASC) AS INTEGER) AS rank
+FROM p"""
+
+RUN_METRICS_STAND_IN = f"""WITH {SCORED_SET},
+c AS (SELECT split, count(*) AS n,
+             count(CASE WHEN score > 0.5 AND label = 1 THEN 1 END) AS tp,
+             count(CASE WHEN score > 0.5 AND label = 0 THEN 1 END) AS fp,
+             count(CASE WHEN score <= 0.5 AND label = 1 THEN 1 END) AS fn,
+             count(CASE WHEN score <= 0.5 AND label = 0 THEN 1 END) AS tn
+      FROM s GROUP BY 1),
+auc AS (
+  SELECT s0.split,
+         CASE WHEN count(CASE WHEN label = 1 THEN 1 END) = 0 OR count(CASE WHEN label = 0 THEN 1 END) = 0
+              THEN NULL ELSE
+         (SELECT sum(CASE WHEN a.score > b.score THEN 1.0 WHEN a.score = b.score THEN 0.5 ELSE 0 END)
+          FROM s a, s b WHERE a.split = s0.split AND b.split = s0.split AND a.label = 1 AND b.label = 0)
+         / (count(CASE WHEN label = 1 THEN 1 END) * count(CASE WHEN label = 0 THEN 1 END)) END AS auc
+  FROM s s0 GROUP BY s0.split),
+m AS (
+  SELECT split, 'accuracy' AS metric, CAST((tp + tn) / n AS DOUBLE) AS metric_value FROM c
+  UNION ALL SELECT split, 'precision', CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END FROM c
+  UNION ALL SELECT split, 'recall', CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END FROM c
+  UNION ALL SELECT split, 'auc', CAST(auc AS DOUBLE) FROM auc)
+SELECT 'standin-1' AS run_id, split, metric, metric_value FROM m"""
+
+BY_QUERY.update({
+    "class_profile": CLASS_PROFILE,
+    "rank_features": FEATURE_RANKS,
+    "run_metrics": RUN_METRICS_STAND_IN,
+})

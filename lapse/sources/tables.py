@@ -98,9 +98,11 @@ def quarantine(raw: DataFrame) -> DataFrame:
 def clean_log(raw: DataFrame) -> DataFrame:
     """One row per valid ``txn_id`` with its earliest delivery time and event date.
 
-    All deliveries of a transaction carry the same customer, time and points;
-    the earliest delivery is taken so the choice is deterministic (deliveries
-    equal in ``txn_id`` and ``loaded_at`` are copies).  The grouping is on
+    Deliveries of a transaction carry the same customer and time; values come
+    from the earliest delivery, so the choice is deterministic (deliveries equal
+    in ``txn_id`` and ``loaded_at`` are copies).  Points come from the earliest
+    delivery that has points, so a redelivery that lost them does not blank
+    them; they stay null only when no delivery has points.  The grouping is on
     ``txn_id`` (uniformly spread keys) with fixed-width buffers, so it runs as a
     code-generated hash aggregate with map-side partial aggregation.
     """
@@ -108,7 +110,8 @@ def clean_log(raw: DataFrame) -> DataFrame:
     return (raw.where(is_valid_delivery())
             .groupBy("txn_id")
             .agg(F.min_by("customer_id", at).alias("customer_id"), F.min_by("ts", at).alias("ts"),
-                 F.min_by("points", at).alias("points"), F.min(at).alias("first_loaded_at"))
+                 F.min_by("points", F.when(F.col("points").isNotNull(), at)).alias("points"),
+                 F.min(at).alias("first_loaded_at"))
             .select("txn_id", "customer_id", "ts", "points", "first_loaded_at",
                     day_of("ts").alias("tx_date")))
 
