@@ -156,7 +156,8 @@ def check_store(spark: SparkSession, store: str, start, stop,
 
 def rebuild_after_late_rows(spark: SparkSession, data_dir: str, store: str, mark: Column,
                             start, stop, tables: Sequence[str] = ALL_TABLES,
-                            raw: DataFrame | None = None) -> DataFrame:
+                            raw: DataFrame | None = None,
+                            lines: DataFrame | None = None) -> DataFrame:
     """Bring stored snapshots up to date after late transactions, touching only what changed.
 
     Late transactions (no delivery before ``mark``) decide the affected dates
@@ -178,7 +179,7 @@ def rebuild_after_late_rows(spark: SparkSession, data_dir: str, store: str, mark
     mine = raw.join(who, "customer_id", "left_semi")
     snap = materialise(build_snapshots(spark, data_dir, dates[0], dates[-1], "as_of",
                                        "product_features" in tables,
-                                       where=lambda c: c.isin(dates), raw=mine))
+                                       where=lambda c: c.isin(dates), raw=mine, lines=lines))
     reports = []
     for t in tables:
         old = read_snapshots(spark, store, t, FEATURE_SCHEMAS[t], dates)

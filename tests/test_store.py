@@ -78,3 +78,29 @@ def test_ingest_and_incremental_load_match_a_full_load(spark, scratch):
     assert once == full == twice
     reasons = sorted(r["reason"] for r in ingest.read_quarantine(spark, scratch + "/full").collect())
     assert reasons == ["null_customer_id", "null_ts"]
+
+
+def test_rebuild_after_late_rows_equals_a_fresh_backfill(spark, scratch):
+    from lapse.plans import features as fp
+    from lapse.sources.schemas import FEATURE_SCHEMAS
+
+    raw, _, lines = golden_tables(spark)
+    # made-up late deliveries: two transactions that first arrive after the load mark
+    late = spark.createDataFrame([
+        ("t50", 2, dt.datetime(2024, 5, 25, 9), 12, dt.datetime(2024, 7, 20)),
+        ("t51", 7, dt.datetime(2024, 5, 30, 9), 4, dt.datetime(2024, 7, 20)),
+    ], raw.schema)
+    everything = raw.unionByName(late)
+    mark = F.lit("2024-07-10 00:00:00").cast("timestamp_ntz")
+    stale, fresh = scratch + "/stale", scratch + "/fresh"
+    fp.backfill(spark, "", stale, "2024-05-20", "2024-06-05", raw=raw, lines=lines)
+    report = fp.rebuild_after_late_rows(spark, "", stale, mark, "2024-05-20", "2024-06-05",
+                                        raw=everything, lines=lines)
+    fp.backfill(spark, "", fresh, "2024-05-20", "2024-06-05", raw=everything, lines=lines)
+    for t, schema in FEATURE_SCHEMAS.items():
+        a = sorted(st.read_snapshots(spark, stale, t, schema).collect())
+        b = sorted(st.read_snapshots(spark, fresh, t, schema).collect())
+        assert a == b, t
+    changed = {(r["table_name"], r["as_of"]) for r in report.collect()}
+    assert ("general_features", dt.date(2024, 5, 26)) in changed
+    assert ("general_features", dt.date(2024, 5, 25)) not in changed
