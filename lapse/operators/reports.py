@@ -183,3 +183,29 @@ def churn_rate_by_snapshot(snap: DataFrame, dates: Sequence) -> DataFrame:
             .withColumn("churn_rate", F.try_divide(F.col("churned").cast("double"),
                                                    F.col("active").cast("double"))))
 
+
+
+def feature_drift(reference: DataFrame, current: DataFrame, features: Sequence[str],
+                  by: str = "as_of") -> DataFrame:
+    """Per date of ``current`` and feature: its mean and null share against the reference table.
+
+    ``shift`` is the difference of means in units of the reference standard
+    deviation (null when that deviation is 0), a cheap signal that the scored
+    population no longer looks like the one the model was trained on.  Both
+    sides are single grouped passes; the reference side has one row per
+    feature and is joined by feature name.
+    """
+    def stacked(df, keys):
+        cells = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("v"))
+                          for f in features])
+        return df.select(*keys, F.explode(cells).alias("c")).select(*keys, "c.feature", "c.v")
+
+    ref = (stacked(reference, []).groupBy("feature")
+           .agg(F.avg("v").alias("ref_mean"), F.stddev_pop("v").alias("ref_std")))
+    cur = (stacked(current, [by]).groupBy(by, "feature")
+           .agg(F.count(F.lit(1)).alias("n_rows"), F.avg("v").alias("mean"),
+                F.avg(F.col("v").isNull().cast("double")).alias("null_share")))
+    return (cur.join(ref, "feature", "left")
+            .select(by, "feature", "n_rows", "mean", "null_share", "ref_mean",
+                    F.try_divide(F.col("mean") - F.col("ref_mean"),
+                                 F.when(F.col("ref_std") > 0, F.col("ref_std"))).alias("shift")))

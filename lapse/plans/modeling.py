@@ -60,6 +60,14 @@ def scoring_table(spark: SparkSession, store: str) -> DataFrame:
                     parts["product_features"], parts["transaction_features"])
 
 
+def scoring_table_for_dates(spark: SparkSession, store: str, dates) -> DataFrame:
+    """The 25 model features for every general-feature key of the listed stored dates."""
+    tables = {t: st.read_snapshots(spark, store, t, FEATURE_SCHEMAS[t], dates) for t in FEATURE_SCHEMAS}
+    spine = tables["general_features"].select(*KEYS)
+    return assemble(spine, tables["general_features"], tables["points_features"],
+                    tables["product_features"], tables["transaction_features"])
+
+
 def merge_customers(incoming: DataFrame, lake: str) -> DataFrame:
     """Write the current version of every customer to ``<lake>/customers`` and read it back."""
     spark = incoming.sparkSession

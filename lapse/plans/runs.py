@@ -405,3 +405,11 @@ def run_metrics(spark: SparkSession, data_dir: str, run_id: str = "standin-1") -
         modeling.write_run_metrics(ev.run_metrics(s, run_id), history)
     return modeling.read_run_metrics(spark, history, run_id)
 
+
+
+def score_drift_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift of the September scoring population's model features against the training table."""
+    store = work_folder(spark, "store")
+    fp.backfill(spark, data_dir, store, *SEPTEMBER)
+    current = fp.materialise(modeling.scoring_table_for_dates(spark, store, st.date_range(*SEPTEMBER)))
+    return reports.feature_drift(training(spark, data_dir), current, MODEL_FEATURES)
