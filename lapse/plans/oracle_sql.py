@@ -639,3 +639,24 @@ BY_QUERY.update({
     "rank_features": FEATURE_RANKS,
     "run_metrics": RUN_METRICS_STAND_IN,
 })
+
+
+def _scoring_sql(day: str) -> str:
+    g, p = general_sql(day, day), points_sql(day, day)
+    pr, t = product_sql(day, day), transaction_sql(day, day)
+    return f"""WITH g AS ({g}), p AS ({p}), pr AS ({pr}), t AS ({t})
+SELECT g.as_of, g.customer_id,
+       g.recency_days, g.frequency_days, g.monetary_points, g.tenure_days, g.txns_per_day,
+       g.points_per_day,
+       p.earned_21, p.earned_14, p.earned_7, p.redeemed_21, p.redeemed_14, p.redeemed_7,
+       pr.share_chat, pr.share_reward, pr.share_checkin, pr.share_streak, pr.chat_points_per_day,
+       t.txns_21, t.txns_14, t.txns_7, t.active_days_21, t.active_days_14, t.active_days_7,
+       coalesce(t.mean_gap_days, -1.0) AS mean_gap_days,
+       CAST(t.mean_gap_days IS NOT NULL AS INTEGER) AS is_repeat
+FROM g JOIN p USING (as_of, customer_id) LEFT JOIN pr USING (as_of, customer_id)
+JOIN t USING (as_of, customer_id)"""
+
+
+SCORING_TABLE_SEPTEMBER_END = _scoring_sql("2024-09-30")
+
+BY_QUERY["build_scoring_table"] = SCORING_TABLE_SEPTEMBER_END
