@@ -18,7 +18,9 @@ adds the churn label to the same pass.
 ``history`` chooses what the lifetime features see:
 
 * ``"as_of"`` -- only days before the snapshot date (no future rows),
-* ``"full"``  -- the customer's whole log, as the original scripts do.
+* ``"full"``  -- the customer's whole log, rows at or after the snapshot
+  date included (comparable with older feature tables built that way, but
+  the label period leaks into the features).
 """
 
 from __future__ import annotations
