@@ -24,7 +24,7 @@ from lapse.operators.labels import (KEYS, assemble, latest_snapshot_spine,
 from lapse.plans.features import build_snapshots, materialise
 from lapse.sources import store as st
 from lapse.sources.schemas import FEATURE_SCHEMAS, RUN_METRICS_SCHEMA, SCORES_SCHEMA
-from lapse.sources.tables import current_customers
+from lapse.sources.tables import CUSTOMERS_SCHEMA, current_customers
 
 
 def training_table(spark: SparkSession, data_dir: str, anchor, holdout, horizon: int = 21,
@@ -69,11 +69,25 @@ def scoring_table_for_dates(spark: SparkSession, store: str, dates) -> DataFrame
 
 
 def merge_customers(incoming: DataFrame, lake: str) -> DataFrame:
-    """Write the current version of every customer to ``<lake>/customers`` and read it back."""
+    """Merge customer rows into the customer table of ``lake`` and return its current rows.
+
+    ``<lake>/customer_versions`` keeps one row per (customer, updated_at);
+    ``<lake>/customers`` holds the newest version of each customer with its
+    version count.  Incoming rows may be raw versions or rows of an earlier
+    merge; merging the same rows again, or in another order, changes nothing.
+    """
     spark = incoming.sparkSession
-    location = f"{lake.rstrip('/')}/customers"
-    current_customers(incoming).write.mode("overwrite").parquet(location)
-    return spark.read.parquet(location)
+    versions_path = f"{lake.rstrip('/')}/customer_versions"
+    current_path = f"{lake.rstrip('/')}/customers"
+    cols = CUSTOMERS_SCHEMA.fieldNames()
+    rows = incoming.select(*cols).where(F.col("customer_id").isNotNull())
+    existing = st.read_table(spark, versions_path, CUSTOMERS_SCHEMA)
+    if existing is not None:
+        rows = existing.select(*cols).unionByName(rows)
+    versions = rows.dropDuplicates(["customer_id", "updated_at"]).checkpoint(eager=True)
+    versions.write.mode("overwrite").parquet(versions_path)
+    current_customers(versions).write.mode("overwrite").parquet(current_path)
+    return spark.read.parquet(current_path)
 
 
 # ---------------------------------------------------------------- scores and run history

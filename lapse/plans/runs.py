@@ -74,7 +74,10 @@ def incremental_transaction_load(spark: SparkSession, data_dir: str,
 def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current version of every customer, merged into a customer table."""
     lake = work_folder(spark, "customers")
-    return modeling.merge_customers(read_customers(spark, data_dir), lake)
+    raw = read_customers(spark, data_dir)
+    merged = modeling.merge_customers(raw, lake)
+    modeling.merge_customers(merged.drop("versions"), lake)
+    return modeling.merge_customers(raw, lake)
 
 
 def transactions_with_email_flag(spark: SparkSession, data_dir: str) -> DataFrame:
