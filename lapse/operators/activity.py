@@ -77,3 +77,34 @@ def active_day_gaps(daily: DataFrame) -> DataFrame:
     return (daily.select("customer_id", "event_day")
             .select("customer_id", "event_day", prev.alias("previous_day"))
             .withColumn("gap_days", F.datediff("event_day", "previous_day")))
+
+
+def trailing_window(clean: DataFrame, as_of, days: int = 21) -> DataFrame:
+    """Clean rows with ``as_of - days <= ts < as_of``, stamped with ``as_of``.
+
+    For one date; the snapshot builders use the exploded form for many dates.
+    """
+    from lapse.functions.columns import as_date
+
+    d = as_date(as_of)
+    lo = F.date_sub(d, days).cast("timestamp_ntz")
+    return clean.where((F.col("ts") >= lo) & (F.col("ts") < d.cast("timestamp_ntz"))) \
+        .withColumn("as_of", d)
+
+
+def earning_rows(clean: DataFrame) -> DataFrame:
+    """Transactions with points >= 0: zero stays, negative and null points go."""
+    return clean.where(F.col("points") >= 0)
+
+
+def first_per_day(clean: DataFrame) -> DataFrame:
+    """The first transaction of each customer and day (earliest ``ts``, then ``txn_id``).
+
+    An aggregate with ``min_by`` rather than a numbered window, so a customer
+    day with very many transactions is reduced map-side before the shuffle.
+    """
+    order = F.struct("ts", "txn_id")
+    first = F.min_by(F.struct("txn_id", "ts", "points"), order)
+    return (clean.groupBy("customer_id", day_of("ts").alias("event_day"))
+            .agg(first.alias("f"))
+            .select("customer_id", "event_day", "f.txn_id", "f.ts", "f.points"))

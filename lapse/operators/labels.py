@@ -94,3 +94,8 @@ def model_table_from_snapshot(snap: DataFrame, labelled: bool = True) -> DataFra
     out = fill_gap_indicator(snap.drop("has_product_row"))
     head = KEYS + (["churned"] if labelled else [])
     return out.select(*head, *MODEL_FEATURES)
+
+
+def newest_first(table: DataFrame) -> DataFrame:
+    """The table ordered by snapshot date, newest first, then customer."""
+    return table.orderBy(F.desc("as_of"), F.asc("customer_id"))

@@ -106,3 +106,22 @@ def test_reversed_range_is_empty(spark):
     snap = snapshot_features(daily_activity(clean_log(raw), lines), dt.date(2024, 6, 2),
                              dt.date(2024, 6, 1))
     assert snap.count() == 0
+
+
+def test_window_filter_first_per_day_and_ordering(spark):
+    from lapse.operators.activity import earning_rows, first_per_day, trailing_window
+    from lapse.operators.labels import newest_first
+
+    raw, _, _ = golden_tables(spark)
+    clean = clean_log(raw)
+    w = trailing_window(clean, D, 21)
+    assert sorted(r["txn_id"] for r in w.where("customer_id = 1").collect()) == \
+        ["t02", "t03", "t04", "t05", "t06"]
+    assert earning_rows(clean).where("txn_id = 't12'").count() == 1
+    assert earning_rows(clean).where("points < 0").count() == 0
+    firsts = {(r["customer_id"], r["event_day"]): r["txn_id"] for r in first_per_day(clean).collect()}
+    assert firsts[(1, dt.date(2024, 5, 31))] == "t05"
+    assert firsts[(2, dt.date(2024, 5, 20))] == "t08"
+    ordered = newest_first(snapshot_features(daily_activity(clean), dt.date(2024, 5, 30), D)).collect()
+    keys = [(r["as_of"], r["customer_id"]) for r in ordered]
+    assert keys == sorted(keys, key=lambda k: (-k[0].toordinal(), k[1]))
