@@ -122,6 +122,7 @@ def test_window_filter_first_per_day_and_ordering(spark):
     firsts = {(r["customer_id"], r["event_day"]): r["txn_id"] for r in first_per_day(clean).collect()}
     assert firsts[(1, dt.date(2024, 5, 31))] == "t05"
     assert firsts[(2, dt.date(2024, 5, 20))] == "t08"
-    ordered = newest_first(snapshot_features(daily_activity(clean), dt.date(2024, 5, 30), D)).collect()
+    ordered = newest_first(snapshot_features(daily_activity(clean), dt.date(2024, 5, 30), D,
+                                             with_products=False)).collect()
     keys = [(r["as_of"], r["customer_id"]) for r in ordered]
     assert keys == sorted(keys, key=lambda k: (-k[0].toordinal(), k[1]))
