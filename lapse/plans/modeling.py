@@ -46,7 +46,8 @@ def training_table(spark: SparkSession, data_dir: str, anchor, holdout, horizon:
 def write_training_table(table: DataFrame, store: str) -> DataFrame:
     spark = table.sparkSession
     location = st.table_location(store, "training_table")
-    table.write.mode("overwrite").partitionBy("as_of").parquet(location)
+    table.repartitionByRange("as_of", "customer_id").write.mode("overwrite") \
+        .partitionBy("as_of").parquet(location)
     return spark.read.parquet(location).select(*table.columns)
 
 

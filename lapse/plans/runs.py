@@ -95,7 +95,8 @@ def orphan_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rows per customer, written partitioned by day and read back."""
     out = work_folder(spark, "daily_activity")
-    daily_activity(clean(spark, data_dir)).write.mode("overwrite") \
+    daily = daily_activity(clean(spark, data_dir))
+    daily.repartitionByRange("event_day", "customer_id").write.mode("overwrite") \
         .partitionBy("event_day").parquet(out)
     return spark.read.parquet(out).select("customer_id", "event_day", "txns", "earned", "redeemed",
                                           "first_ts", "last_ts")

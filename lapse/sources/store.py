@@ -86,29 +86,35 @@ def _empty_partition(spark: SparkSession, df_schema: T.StructType, partition_col
 
 
 def replace_partitions(df: DataFrame, location: str, partition_col: str,
-                       values: Iterable) -> None:
+                       values: Iterable) -> dict:
     """Replace the listed partitions of a table with the rows of ``df`` for them.
 
     Rows for unlisted values are not written.  Listed values with no rows end up
     as empty partitions.  The rows go out in a single dynamic-overwrite job, so
-    a rerun with the same input leaves the same table.  ``df`` is read twice
-    (its partition values, then its rows), so callers pass materialised rows.
+    a rerun with the same input leaves the same table.  Before the write the
+    rows are range-partitioned by (partition value, row hash): each task then
+    writes to one or two partition folders, and a large partition is still
+    spread over several tasks.  ``df`` is read twice (its counts, then its
+    rows), so callers pass materialised rows.  Returns rows written per value.
     """
     spark = df.sparkSession
     values = list(values)
     if not values:
-        return
+        return {}
     typed = [to_date(v) for v in values] if partition_col == "as_of" else values
     rows = df.where(F.col(partition_col).isin(typed))
-    seen = {r[0] for r in rows.select(partition_col).distinct().collect()}
-    if seen:
-        (rows.write.mode("overwrite")
+    counts = {r[0]: r[1] for r in rows.groupBy(partition_col).count().collect()}
+    if counts:
+        others = [c for c in df.columns if c != partition_col]
+        spread = rows.repartitionByRange(F.col(partition_col), F.xxhash64(*others))
+        (spread.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col)
          .parquet(location))
     for value in typed:
-        if value not in seen:
+        if value not in counts:
             _empty_partition(spark, df.schema, partition_col, location, value)
+    return {v: int(counts.get(v, 0)) for v in typed}
 
 
 def stored_counts(spark: SparkSession, store: str, table: str, dates: Iterable) -> DataFrame:
@@ -128,12 +134,14 @@ def stored_counts(spark: SparkSession, store: str, table: str, dates: Iterable)
 def write_snapshots(df: DataFrame, store: str, table: str, dates: Iterable) -> DataFrame:
     """Replace the listed dates of a snapshot table and record them as complete.
 
-    Returns the rows stored per listed date, read back from the store.
+    Returns ``(table_name, as_of, n_rows)`` for every listed date: the rows now
+    stored there (0 for a date cleared because it produced none).
     """
     spark = df.sparkSession
     dates = [to_date(d) for d in dates]
-    replace_partitions(df, table_location(store, table), "as_of", dates)
-    counts = stored_counts(spark, store, table, dates)
+    written = replace_partitions(df, table_location(store, table), "as_of", dates)
+    counts = spark.createDataFrame([(table, d, written[d]) for d in dates],
+                                   "table_name string, as_of date, n_rows bigint")
     record_completed(spark, store, counts)
     return counts
 
