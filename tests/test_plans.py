@@ -39,3 +39,44 @@ def test_curves_do_not_sort_a_whole_split_in_one_task(spark, data_root):
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct"):
         assert bad not in text
     assert "_bucket" in text
+
+
+def test_daily_reduction_combines_map_side(spark, data_root):
+    from lapse.operators.activity import daily_activity
+
+    d = os.path.join(data_root, "sf0.001")
+    text = plan_text(daily_activity(fp.load_clean(spark, d)))
+    first_exchange = text.index("Exchange")
+    assert "partial_" in text[first_exchange:]
+
+
+def test_one_hot_customer_gives_one_row_per_day(spark):
+    import datetime as dt
+
+    from lapse.operators.activity import daily_activity
+    from lapse.sources.tables import TRANSACTIONS_SCHEMA, clean_log
+
+    # made-up log where one account holds a third of all rows
+    base = dt.datetime(2024, 3, 1)
+    rows = []
+    for i in range(3000):
+        cust = 1 if i % 3 == 0 else 100 + i % 97
+        rows.append((f"x{i}", cust, base + dt.timedelta(hours=i % 240), i % 11 - 3, base))
+    raw = spark.createDataFrame(rows, TRANSACTIONS_SCHEMA)
+    daily = daily_activity(clean_log(raw))
+    hot = daily.where("customer_id = 1")
+    assert hot.count() == hot.select("event_day").distinct().count() <= 10
+    assert daily.agg({"txns": "sum"}).first()[0] == 3000
+
+
+def test_no_single_partition_window_over_rows(spark, data_root):
+    import re
+
+    d = os.path.join(data_root, "sf0.001")
+    for df in (runs.precision_recall_curve(spark, d), runs.stratified_split(spark, d),
+               runs.activity_episodes(spark, d), fp.build_snapshots(spark, d, "2024-06-01", "2024-06-30")):
+        text = plan_text(df)
+        specs = re.findall(r"windowspecdefinition\((.*?) (?:ASC|DESC)", text)
+        assert specs
+        for spec in specs:
+            assert "," in spec, spec
