@@ -19,8 +19,8 @@ from lapse.operators.activity import daily_activity
 from lapse.operators.features import (FEATURE_TABLES, feature_table, scan_bounds,
                                       snapshot_features)
 from lapse.session import checkpoint_root
-from lapse.sources.store import (completed_dates, date_range, read_snapshots, stored_counts,
-                                 to_date, write_snapshots)
+from lapse.sources.store import (completed_dates, date_range, read_snapshots, record_completed,
+                                 stored_counts, to_date, write_snapshots)
 from lapse.sources.tables import clean_log, read_product_lines, read_transactions
 from lapse.sources.schemas import FEATURE_SCHEMAS
 
@@ -77,6 +77,25 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def write_tables(snap: DataFrame, store: str, dates_by_table: dict) -> list[DataFrame]:
+    """Write several feature tables from one materialised snapshot, as concurrent Spark jobs.
+
+    Each table's write is independent (its own folder), so the jobs share the
+    cluster instead of queueing one after another; the completion entries of
+    all tables are appended together once every write has finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if not dates_by_table:
+        return []
+    with ThreadPoolExecutor(max_workers=len(dates_by_table)) as pool:
+        futures = [pool.submit(write_snapshots, feature_table(snap, t), store, t, dates, False)
+                   for t, dates in dates_by_table.items()]
+        counts = [f.result() for f in futures]
+    record_completed(snap.sparkSession, store, reduce(DataFrame.unionByName, counts))
+    return counts
+
+
 def backfill(spark: SparkSession, data_dir: str, store: str, start=None, stop=None,
              tables: Sequence[str] = ALL_TABLES, history: str = "as_of",
              raw: DataFrame | None = None, lines: DataFrame | None = None,
@@ -100,7 +119,7 @@ def backfill(spark: SparkSession, data_dir: str, store: str, start=None, stop=No
     snap = build_snapshots(spark, data_dir, lo, hi, history, with_products, where=where,
                            raw=raw, lines=lines)
     snap = materialise(snap)
-    reports = [write_snapshots(feature_table(snap, t), store, t, wanted) for t in tables]
+    reports = write_tables(snap, store, {t: wanted for t in tables})
     return reduce(DataFrame.unionByName, reports)
 
 
@@ -135,9 +154,7 @@ def resume_backfill(spark: SparkSession, data_dir: str, store: str, start, stop,
                                "product_features" in tables,
                                where=lambda c: c.isin(sorted(todo)))
         snap = materialise(snap)
-        for t in tables:
-            if per_table[t]:
-                write_snapshots(feature_table(snap, t), store, t, per_table[t])
+        write_tables(snap, store, {t: per_table[t] for t in tables if per_table[t]})
     return reduce(DataFrame.unionByName, [stored_counts(spark, store, t, wanted) for t in tables])
 
 

@@ -131,18 +131,22 @@ def stored_counts(spark: SparkSession, store: str, table: str, dates: Iterable)
                     F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")))
 
 
-def write_snapshots(df: DataFrame, store: str, table: str, dates: Iterable) -> DataFrame:
+def write_snapshots(df: DataFrame, store: str, table: str, dates: Iterable,
+                    record: bool = True) -> DataFrame:
     """Replace the listed dates of a snapshot table and record them as complete.
 
     Returns ``(table_name, as_of, n_rows)`` for every listed date: the rows now
-    stored there (0 for a date cleared because it produced none).
+    stored there (0 for a date cleared because it produced none).  With
+    ``record=False`` the caller records the returned counts itself (one
+    append for several tables written at once).
     """
     spark = df.sparkSession
     dates = [to_date(d) for d in dates]
     written = replace_partitions(df, table_location(store, table), "as_of", dates)
     counts = spark.createDataFrame([(table, d, written[d]) for d in dates],
                                    "table_name string, as_of date, n_rows bigint")
-    record_completed(spark, store, counts)
+    if record:
+        record_completed(spark, store, counts)
     return counts
 
 
