@@ -104,3 +104,17 @@ def test_rebuild_after_late_rows_equals_a_fresh_backfill(spark, scratch):
     changed = {(r["table_name"], r["as_of"]) for r in report.collect()}
     assert ("general_features", dt.date(2024, 5, 26)) in changed
     assert ("general_features", dt.date(2024, 5, 25)) not in changed
+
+
+def test_custom_feature_query_is_stored_and_rerunnable(spark, data_root, scratch):
+    import os
+
+    from lapse.plans.custom import run_feature_query
+
+    d = os.path.join(data_root, "sf0.001")
+    first = sorted(run_feature_query(spark, d, scratch, "signup_features", "2024-06-01", "2024-06-03").collect())
+    again = sorted(run_feature_query(spark, d, scratch, "signup_features", "2024-06-01", "2024-06-03").collect())
+    assert first == again and first
+    assert {r["as_of"] for r in first} <= set(st.date_range("2024-06-01", "2024-06-03"))
+    keys = [(r["as_of"], r["customer_id"]) for r in first]
+    assert len(keys) == len(set(keys))
