@@ -1,9 +1,10 @@
 """Session construction and shared work folders.
 
 Jobs that cut lineage or keep intermediate tables write them under the
-cluster's shared checkpoint folder (``spark.checkpoint.dir``).  When a session
-has none (a laptop or a test), a private folder is created and registered as
-the checkpoint folder of that session, once.
+cluster's shared checkpoint folder (``spark.checkpoint.dir``).  Only when a
+session names none (a laptop or a single-machine test) is a fixed local folder
+registered as its checkpoint folder; Spark adds a subfolder per context, and
+every job run takes a new uniquely named folder below it.
 """
 
 from __future__ import annotations
@@ -46,7 +47,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="lapse-checkpoint-"))
+    local = os.path.join(tempfile.gettempdir(), "lapse-checkpoint")
+    os.makedirs(local, exist_ok=True)
+    sc.setCheckpointDir(local)
     return sc.getCheckpointDir()
 
 
