@@ -13,17 +13,16 @@ import io
 import json
 import os
 import struct
-import uuid
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lapse.llm.files import get_file, put_file
 from lapse.llm.shared import saved
 from lapse.llm.tokens import encoder
 from lapse.session import work_folder
@@ -130,23 +129,6 @@ class WaveletMatrix:
         return cls(header["size"], header["zeros"], planes), header
 
 
-def put_file(folder: str, name: str, data: bytes) -> str:
-    """Write a file into a shared folder; a task that is tried again leaves no half-written file."""
-    store, root = fs.FileSystem.from_uri(folder)
-    store.create_dir(root, recursive=True)
-    part = f"{root}/.{name}.{uuid.uuid4().hex}"
-    with store.open_output_stream(part) as out:
-        out.write(data)
-    store.move(part, f"{root}/{name}")
-    return f"{folder}/{name}"
-
-
-def get_file(path: str) -> bytes:
-    store, name = fs.FileSystem.from_uri(path)
-    with store.open_input_stream(name) as source:
-        return source.read()
-
-
 def write_shards(docs: DataFrame, tokenizer: str, folder: str, end_id: int = END_ID,
                  shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """Encode texts in ascending ``doc_id`` order and write shards; one row per shard.
