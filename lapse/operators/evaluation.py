@@ -132,7 +132,7 @@ def roc_auc(scored: DataFrame) -> DataFrame:
     below = F.col("cum_neg") - F.col("neg")
     pairs = F.col("pos").cast("double") * (below.cast("double") + 0.5 * F.col("neg"))
     return t.groupBy(SPLIT).agg(
-        F.try_divide(F.sum(pairs), (F.first("P") * F.first("N")).cast("double")).alias("auc"))
+        F.try_divide(F.sum(pairs), F.first("P").cast("double") * F.first("N")).alias("auc"))
 
 
 def ks_curve(scored: DataFrame) -> DataFrame:

@@ -26,6 +26,21 @@ def late_transactions(raw: DataFrame, mark: Column) -> DataFrame:
             .where((F.col("first_loaded_at") >= mark) & F.col("customer_id").isNotNull()))
 
 
+def changed_transactions(raw: DataFrame, mark: Column) -> DataFrame:
+    """Transactions whose clean row deliveries since ``mark`` added or completed: one row per txn_id.
+
+    Before the mark they had no valid delivery, or none that carries their points.
+    """
+    at, early = F.col("loaded_at"), F.col("loaded_at") < mark
+    priced = F.col("points").isNotNull()
+    return (raw.where(is_valid_delivery()).groupBy("txn_id")
+            .agg(F.min_by("customer_id", at).alias("customer_id"), F.min_by(F.to_date("ts"), at).alias("event_day"),
+                 F.max(early).alias("known"), F.min_by("points", F.when(priced, at)).alias("points"),
+                 F.min_by("points", F.when(priced & early, at)).alias("known_points"))
+            .where(~F.col("known") | ~F.col("points").eqNullSafe(F.col("known_points")))
+            .select("txn_id", "customer_id", "event_day"))
+
+
 def affected_dates(late: DataFrame, start, stop) -> DataFrame:
     """Per snapshot date in ``start..stop``: late transactions and customers dated before it.
 

@@ -177,17 +177,17 @@ def rebuild_after_late_rows(spark: SparkSession, data_dir: str, store: str, mark
                             lines: DataFrame | None = None) -> DataFrame:
     """Bring stored snapshots up to date after late transactions, touching only what changed.
 
-    Late transactions (no delivery before ``mark``) decide the affected dates
+    Transactions that deliveries since ``mark`` added or completed decide the affected dates
     (every date after a late row's day) and customers.  Only those customers'
     rows are recomputed; each affected date is then replaced by the stored
     rows of the other customers plus the recomputed ones.  Returns, per table
     and date whose rows changed, the rows stored afterwards and the rows
     added, removed or altered.
     """
-    from lapse.operators.maintenance import affected_dates, changed_rows, late_transactions
+    from lapse.operators.maintenance import affected_dates, changed_rows, changed_transactions
 
     raw = read_transactions(spark, data_dir) if raw is None else raw
-    late = materialise(late_transactions(raw, mark))
+    late = materialise(changed_transactions(raw, mark))
     dates = sorted(r[0] for r in affected_dates(late, start, stop).select("as_of").collect())
     empty = spark.createDataFrame([], "table_name string, as_of date, n_rows bigint, changed bigint")
     if not dates:

@@ -44,10 +44,11 @@ def training_table(spark: SparkSession, data_dir: str, anchor, holdout, horizon:
 
 
 def write_training_table(table: DataFrame, store: str) -> DataFrame:
+    """Store the training table; dates of an earlier cohort go."""
     spark = table.sparkSession
     location = st.table_location(store, "training_table")
     table.repartitionByRange("as_of", "customer_id").write.mode("overwrite") \
-        .partitionBy("as_of").parquet(location)
+        .option("partitionOverwriteMode", "static").partitionBy("as_of").parquet(location)
     return spark.read.parquet(location).select(*table.columns)
 
 
@@ -168,26 +169,6 @@ def split_metrics(predictions: DataFrame) -> DataFrame:
     return m.where(keep)
 
 
-def train_churn_model(spark: SparkSession, table: DataFrame, registry: str, history: str,
-                      name: str = "churn_forest", version: int = 1, run_id: str | None = None,
-                      grid: dict | None = None, parallelism: int = 8) -> DataFrame:
-    """Split, search the grid on stratified folds, refit, save, predict and record metrics.
-
-    Returns the run's metrics: accuracy on train, test and oot; precision,
-    recall and AUC on test and oot.
-    """
-    rows = materialise(split_rows(table))
-    train = materialise(with_folds(rows.where(F.col("split") == "train")))
-    model, _ = ml.grid_search(train, MODEL_FEATURES, grid, parallelism=parallelism)
-    save_model(model, registry, name, version)
-    preds = ml.churn_probability(model, rows, ["as_of", "customer_id", "split", "churned"])
-    metrics = split_metrics(preds)
-    run = run_id or f"{name}-{version}"
-    write_run_metrics(metrics.select(F.lit(run).alias("run_id"), "split", "metric",
-                                     "metric_value"), history)
-    return read_run_metrics(spark, history, run).select("split", "metric", "metric_value")
-
-
 def score_snapshot(model: PipelineModel, scoring: DataFrame) -> DataFrame:
     """Keys and churn probability, the model's inputs selected by their remembered names."""
     inputs = scoring.select(*KEYS, *remembered_features(model))

@@ -61,23 +61,19 @@ def quarantine_invalid_transactions(spark: SparkSession, data_dir: str) -> DataF
 
 def incremental_transaction_load(spark: SparkSession, data_dir: str,
                                  mark: str = "2024-07-01 00:00:00") -> DataFrame:
-    """Load rows that arrived before ``mark``, record the mark, then merge the rest twice."""
+    """Load rows that arrived before ``mark``, record the mark, then merge the rest."""
     lake = work_folder(spark, "lake")
     raw = read_transactions(spark, data_dir)
     cut = F.lit(mark).cast("timestamp_ntz")
     ip.ingest(raw.where(F.col("loaded_at") < cut), lake)
     ip.seed_mark(spark, lake, dt.datetime.fromisoformat(mark))
-    ip.incremental_load(raw, lake)
     return ip.incremental_load(raw, lake)
 
 
 def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current version of every customer, merged into a customer table."""
     lake = work_folder(spark, "customers")
-    raw = read_customers(spark, data_dir)
-    merged = modeling.merge_customers(raw, lake)
-    modeling.merge_customers(merged.drop("versions"), lake)
-    return modeling.merge_customers(raw, lake)
+    return modeling.merge_customers(read_customers(spark, data_dir), lake)
 
 
 def transactions_with_email_flag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,6 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = os.path.join(tempfile.gettempdir(), "lapse-checkpoint")
     os.makedirs(local, exist_ok=True)
     sc.setCheckpointDir(local)

@@ -80,16 +80,58 @@ def test_ingest_and_incremental_load_match_a_full_load(spark, scratch):
     assert reasons == ["null_customer_id", "null_ts"]
 
 
+def test_row_of_the_marks_own_time_is_loaded_later(spark, scratch):
+    raw, _, _ = golden_tables(spark)
+    ingest.ingest(raw, scratch)
+    newest = raw.agg(F.max("loaded_at")).first()[0]
+    # made-up deliveries that became visible after the load, with the newest arrival time it had read
+    more = raw.unionByName(spark.createDataFrame([
+        ("t70", 1, dt.datetime(2024, 5, 27, 9), 9, newest), ("t71", None, dt.datetime(2024, 5, 27, 9), 9, newest),
+    ], raw.schema))
+    for _ in range(2):
+        ids = {r["txn_id"] for r in ingest.incremental_load(more, scratch).collect()}
+        assert "t70" in ids and len(ids) == 17
+        bad = sorted(r["txn_id"] for r in ingest.read_quarantine(spark, scratch).collect())
+        assert bad == ["t71", "t98", "t99"]
+
+
+def test_full_load_and_training_table_replace_what_was_there(spark, scratch):
+    from lapse.plans import modeling
+
+    raw, _, _ = golden_tables(spark)
+    ingest.ingest(raw, scratch)
+    ingest.ingest(raw.where("customer_id IS NOT NULL AND ts IS NOT NULL"), scratch)
+    assert ingest.read_quarantine(spark, scratch).count() == 0
+    rows = spark.createDataFrame([(dt.date(2024, 5, 1), 1), (dt.date(2024, 6, 1), 1)], "as_of date, customer_id int")
+    modeling.write_training_table(rows, scratch)
+    assert modeling.write_training_table(rows.where("as_of = '2024-06-01'"), scratch).count() == 1
+
+
+def test_merging_the_same_customers_again_changes_nothing(spark, scratch):
+    from lapse.plans import modeling
+
+    _, customers, _ = golden_tables(spark)
+    once = sorted(modeling.merge_customers(customers, scratch).collect())
+    assert sorted(modeling.merge_customers(customers, scratch).collect()) == once and len(once) == 5
+
+
 def test_rebuild_after_late_rows_equals_a_fresh_backfill(spark, scratch):
     from lapse.plans import features as fp
     from lapse.sources.schemas import FEATURE_SCHEMAS
 
     raw, _, lines = golden_tables(spark)
-    # made-up late deliveries: two transactions that first arrive after the load mark
+    # made-up late deliveries: new transactions, and two completed after the load mark
     late = spark.createDataFrame([
         ("t50", 2, dt.datetime(2024, 5, 25, 9), 12, dt.datetime(2024, 7, 20)),
         ("t51", 7, dt.datetime(2024, 5, 30, 9), 4, dt.datetime(2024, 7, 20)),
+        ("t60", 1, dt.datetime(2024, 5, 27, 9), 9, dt.datetime(2024, 7, 20)),
+        ("t61", 3, dt.datetime(2024, 5, 28, 9), 6, dt.datetime(2024, 7, 20)),
     ], raw.schema)
+    # the last two were delivered before, without points and without a customer
+    raw = raw.unionByName(spark.createDataFrame([
+        ("t60", 1, dt.datetime(2024, 5, 27, 9), None, dt.datetime(2024, 7, 2)),
+        ("t61", None, dt.datetime(2024, 5, 28, 9), 6, dt.datetime(2024, 7, 2)),
+    ], raw.schema))
     everything = raw.unionByName(late)
     mark = F.lit("2024-07-10 00:00:00").cast("timestamp_ntz")
     stale, fresh = scratch + "/stale", scratch + "/fresh"
