@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapse.llm.shared import SPACES, saved
+from lapse.llm.shared import saved
 
 #: A text with fewer words fails.
 LEAST_WORDS = 50
@@ -26,12 +26,13 @@ LINE_DOCUMENTS = 10
 LEAST_LEFT = 0.2
 
 _SPACE_RUN = r"[\x20\x09-\x0D]+"
+#: Any character that is part of a word.
+_INK = r"[^\x20\x09-\x0D]"
 
 
 def words_of(text: Column) -> Column:
     """The words of a text, in order."""
-    inner = F.btrim(text, F.lit(SPACES))
-    return F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, _SPACE_RUN))
+    return F.array_remove(F.split(text, _SPACE_RUN), "")
 
 
 def repeated_words(words: Column) -> Column:
@@ -56,7 +57,7 @@ def repeated_words(words: Column) -> Column:
 def text_statistics(docs: DataFrame) -> DataFrame:
     """Word counts of each text, and ``base_failed``; a null text has no words."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    lines = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(_INK))
     split = (docs.select("doc_id", text.alias("text"))
              .select("doc_id", F.xxhash64("text").alias("text_hash"), words_of(F.col("text")).alias("words"),
                      F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("bigint").alias("n_symbols"),
@@ -71,23 +72,26 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def _hashed(line: Column) -> Column:
-    return F.xxhash64(F.lower(F.btrim(line, F.lit(SPACES))))
+    """The hash of a line without outer spaces and in lower case."""
+    return F.xxhash64(F.lower(F.trim(line)))
 
 
 def common_lines(docs: DataFrame, host: str = "source", most: int = LINE_DOCUMENTS) -> DataFrame:
     """Occurrences of lines above the limit: ``doc_id``, ``text_hash``, ``line`` (a hash) and their ``words``."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    longest = F.sort_array(F.array_distinct(F.transform(
-        F.split("text", "\n"), lambda x: F.named_struct(F.lit("size"), F.length(x), F.lit("hash"), _hashed(x)))), asc=False)
+    hashed = F.transform(F.split("text", "\n"), lambda x, i: F.named_struct(
+        F.lit("size"), F.length(x), F.lit("line"), _hashed(x), F.lit("at"), i,
+        F.lit("words"), F.size(F.split(F.trim(x), _SPACE_RUN)), F.lit("ink"), x.rlike(_INK)))
+    sizes = F.sort_array(F.array_distinct(F.transform("hashed", lambda x: F.named_struct(
+        F.lit("size"), x["size"], F.lit("line"), x["line"]))), asc=False)
     lines = (docs.select("doc_id", F.col(host).cast("string").alias("host"), text.alias("text"))
-             .select("doc_id", "host", F.xxhash64("text").alias("text_hash"),
-                     F.get(longest, F.lit(0))["hash"].alias("first"), F.get(longest, F.lit(1))["hash"].alias("second"),
-                     F.posexplode(F.split("text", "\n")).alias("at", "content"))
-             .where(F.btrim("content", F.lit(SPACES)) != "")
-             .withColumn("line", _hashed(F.col("content")))
-             .select("doc_id", "text_hash", "at", "line", F.size(words_of(F.col("content"))).alias("words"),
+             .select("doc_id", "host", F.xxhash64("text").alias("text_hash"), hashed.alias("hashed"))
+             .select("doc_id", "host", "text_hash", F.slice(sizes, 1, 2).alias("longest"), F.inline("hashed"))
+             .where("ink")
+             .select("doc_id", "text_hash", "at", "line", "words",
                      F.xxhash64(F.col("host").isNull(), "host", "line").alias("key"),
-                     F.when(F.col("line") == F.col("first"), F.col("second")).otherwise(F.col("first")).alias("other")))
+                     F.when(F.col("line") == F.get("longest", F.lit(0))["line"], F.get("longest", F.lit(1))["line"])
+                     .otherwise(F.get("longest", F.lit(0))["line"]).alias("other")))
     lines = saved(lines, "lines")
     frequent = (lines.select("key", "other").distinct().groupBy("key").agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") > most).select("key"))

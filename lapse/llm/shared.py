@@ -11,8 +11,6 @@ from lapse.session import work_folder
 
 #: A word: a run of characters that are no ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
-#: The ASCII white space between words, as a set of characters.
-SPACES = " \t\n\x0b\x0c\r"
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
