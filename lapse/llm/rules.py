@@ -121,7 +121,8 @@ def clean_documents(docs: DataFrame, host: str = "source", most: int = LINE_DOCU
     common = saved(common_lines(docs, host, most), "common-lines")
     removed = common.groupBy("doc_id", "text_hash").agg(
         F.sum("words").alias("_removed"), F.collect_set("line").alias("_lines"))
-    good = (text_statistics(docs).where("NOT base_failed").join(removed, ["doc_id", "text_hash"], "left")
+    # written first: a filter on the statistics would be moved below them and repeat their work for every word
+    good = (saved(text_statistics(docs), "statistics").where("NOT base_failed").join(removed, ["doc_id", "text_hash"], "left")
             .where((F.col("n_words") - F.coalesce("_removed", F.lit(0))) >= LEAST_LEFT * F.col("n_words"))
             .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "_lines").distinct())
     text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(
