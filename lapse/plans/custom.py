@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapse.plans.features import load_clean
+from lapse.plans.features import load_clean, materialise
 from lapse.sources import store as st
 from lapse.sources.tables import current_customers, read_customers, read_product_lines
 
@@ -65,6 +65,6 @@ def run_feature_query(spark: SparkSession, data_dir: str, store: str, table: str
                       sql: str = SIGNUP_FEATURES) -> DataFrame:
     """Evaluate a feature query for ``start..stop`` and store it as feature table ``table``."""
     dates = st.date_range(start, stop)
-    df = feature_query(spark, data_dir, sql, dates)
+    df = materialise(feature_query(spark, data_dir, sql, dates))
     st.write_snapshots(df, store, table, dates)
     return st.read_snapshots(spark, store, table, df.schema, dates)

@@ -25,6 +25,8 @@ from lapse.sources.tables import clean_log, read_product_lines, read_transaction
 from lapse.sources.schemas import FEATURE_SCHEMAS
 
 ALL_TABLES = tuple(FEATURE_TABLES)
+#: Tables with features of the trailing window only; they never need older transactions.
+WINDOW_TABLES = {"points_features", "product_features"}
 
 
 def ts_literal(day) -> Column:
@@ -71,6 +73,15 @@ def build_snapshots(spark: SparkSession, data_dir: str, start=None, stop=None,
                              with_products=with_products)
 
 
+def snapshots_for_tables(spark: SparkSession, data_dir: str, dates: Sequence[dt.date], tables: Sequence[str],
+                         history: str = "as_of", raw: DataFrame | None = None,
+                         lines: DataFrame | None = None) -> DataFrame:
+    """Snapshots of exactly ``dates`` with what ``tables`` need, read from no more of the log than they need."""
+    return build_snapshots(spark, data_dir, min(dates), max(dates), history, "product_features" in tables,
+                           where=lambda c: c.isin(sorted(set(dates))), raw=raw, lines=lines,
+                           lifetime=not WINDOW_TABLES.issuperset(tables))
+
+
 def materialise(df: DataFrame) -> DataFrame:
     """Cut the lineage: write the rows to the session's checkpoint folder and read them back."""
     checkpoint_root(df.sparkSession)
@@ -112,13 +123,7 @@ def backfill(spark: SparkSession, data_dir: str, store: str, start=None, stop=No
     wanted = [to_date(d) for d in dates] if dates is not None else date_range(start, stop)
     if not wanted:
         return spark.createDataFrame([], "table_name string, as_of date, n_rows bigint")
-    lo, hi = min(wanted), max(wanted)
-    chosen = set(wanted)
-    where = None if dates is None else (lambda c: c.isin(sorted(chosen)))
-    with_products = "product_features" in tables
-    snap = build_snapshots(spark, data_dir, lo, hi, history, with_products, where=where,
-                           raw=raw, lines=lines)
-    snap = materialise(snap)
+    snap = materialise(snapshots_for_tables(spark, data_dir, wanted, tables, history, raw, lines))
     reports = write_tables(snap, store, {t: wanted for t in tables})
     return reduce(DataFrame.unionByName, reports)
 
@@ -150,10 +155,7 @@ def resume_backfill(spark: SparkSession, data_dir: str, store: str, start, stop,
         per_table[t] = missing
         todo.update(missing)
     if todo:
-        snap = build_snapshots(spark, data_dir, min(todo), max(todo), history,
-                               "product_features" in tables,
-                               where=lambda c: c.isin(sorted(todo)))
-        snap = materialise(snap)
+        snap = materialise(snapshots_for_tables(spark, data_dir, sorted(todo), tables, history))
         write_tables(snap, store, {t: per_table[t] for t in tables if per_table[t]})
     return reduce(DataFrame.unionByName, [stored_counts(spark, store, t, wanted) for t in tables])
 
@@ -194,9 +196,7 @@ def rebuild_after_late_rows(spark: SparkSession, data_dir: str, store: str, mark
         return empty
     who = late.select("customer_id").distinct()
     mine = raw.join(who, "customer_id", "left_semi")
-    snap = materialise(build_snapshots(spark, data_dir, dates[0], dates[-1], "as_of",
-                                       "product_features" in tables,
-                                       where=lambda c: c.isin(dates), raw=mine, lines=lines))
+    snap = materialise(snapshots_for_tables(spark, data_dir, dates, tables, raw=mine, lines=lines))
     reports = []
     for t in tables:
         old = read_snapshots(spark, store, t, FEATURE_SCHEMAS[t], dates)

@@ -56,7 +56,7 @@ def scoring_table(spark: SparkSession, store: str) -> DataFrame:
     """Every key of the newest stored general snapshot with the 25 model features."""
     tables = {t: st.read_snapshots(spark, store, t, FEATURE_SCHEMAS[t]) for t in FEATURE_SCHEMAS}
     spine = latest_snapshot_spine(tables["general_features"])
-    newest = spine.select(F.max("as_of")).scalar()
+    newest = tables["general_features"].select(F.max("as_of")).scalar()  # the spine's own subquery, run once
     parts = {t: df.where(F.col("as_of") == newest) for t, df in tables.items()}
     return assemble(spine, parts["general_features"], parts["points_features"],
                     parts["product_features"], parts["transaction_features"])

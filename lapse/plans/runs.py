@@ -134,7 +134,6 @@ def backfill_feature_store(spark: SparkSession, data_dir: str, start=SEPTEMBER[0
                            stop=SEPTEMBER[1]) -> DataFrame:
     """All four tables for the range in one run; the rows stored per table and date."""
     store = work_folder(spark, "store")
-    fp.backfill(spark, data_dir, store, start, stop)
     return fp.backfill(spark, data_dir, store, start, stop)
 
 
@@ -157,15 +156,14 @@ def fill_gap_indicator_run(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- store operations
 
 def rewrite_snapshot_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store 06-01..06-10, then replace 06-05 and 06-06 with new rows for 06-05 (twice)."""
+    """Store 06-01..06-10, then replace 06-05 and 06-06 with new rows for 06-05."""
     store = work_folder(spark, "store")
     table = "general_features"
     fp.backfill(spark, data_dir, store, "2024-06-01", "2024-06-10", (table,))
     new_rows = general_features(fp.build_snapshots(spark, data_dir, "2024-06-05", "2024-06-05",
                                                    with_products=False))
     new_rows = fp.materialise(new_rows)
-    for _ in range(2):
-        st.write_snapshots(new_rows, store, table, ["2024-06-05", "2024-06-06"])
+    st.write_snapshots(new_rows, store, table, ["2024-06-05", "2024-06-06"])
     return st.read_snapshots(spark, store, table, FEATURE_SCHEMAS[table])
 
 

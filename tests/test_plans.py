@@ -27,6 +27,16 @@ def test_windowed_only_plans_bound_both_ends(spark, data_root):
     assert "GreaterThanOrEqual(ts" in text and "LessThan(ts" in text
 
 
+def test_only_lifetime_tables_read_the_whole_history(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    dates = fp.date_range("2024-06-01", "2024-06-02")
+    for tables, bounded in ((["points_features"], True), (["product_features", "points_features"], True),
+                            (["points_features", "general_features"], False)):
+        text = plan_text(fp.snapshots_for_tables(spark, d, dates, tables))
+        assert "LessThan(ts" in text
+        assert ("GreaterThanOrEqual(ts" in text) == bounded
+
+
 def test_scan_reads_only_needed_columns(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     text = plan_text(runs.points_balance_as_of(spark, d))

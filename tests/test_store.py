@@ -148,6 +148,21 @@ def test_rebuild_after_late_rows_equals_a_fresh_backfill(spark, scratch):
     assert ("general_features", dt.date(2024, 5, 25)) not in changed
 
 
+def test_window_tables_are_the_same_alone_and_with_the_others(spark, scratch):
+    from lapse.plans import features as fp
+    from lapse.sources.schemas import FEATURE_SCHEMAS
+
+    raw, _, lines = golden_tables(spark)
+    first, again = (sorted(fp.backfill(spark, "", scratch + "/all", "2024-05-28", "2024-06-05", raw=raw,
+                                       lines=lines).collect()) for _ in range(2))
+    assert first == again
+    for t in sorted(fp.WINDOW_TABLES):
+        fp.backfill(spark, "", scratch + "/alone", "2024-05-28", "2024-06-05", (t,), raw=raw, lines=lines)
+        alone, together = (sorted(st.read_snapshots(spark, f"{scratch}/{s}", t, FEATURE_SCHEMAS[t]).collect())
+                           for s in ("alone", "all"))
+        assert alone == together and alone
+
+
 def test_custom_feature_query_is_stored_and_rerunnable(spark, data_root, scratch):
     import os
 
