@@ -8,11 +8,13 @@ later than the last register's first one change nothing, so a shingle stops
 there.
 
 Registers are joined to bands, and documents that share a band are candidates.
-A bucket of candidates is not expanded into pairs: its members are compared
+A large bucket is not expanded into pairs at once: its members are compared
 with its most connected one, which in a family of edited copies is the text
-they come from.  Members it does not match are dealt into finer buckets by
-their next band and compared there.  Only pairs whose texts have a Jaccard
-similarity of at least the limit are linked.
+they come from.  Members that are not yet in one class with most of the bucket
+are then compared with all others in it, part by part, until they are or no
+part is left.  So no link between two classes is missed, and pairs within a
+class are not compared again.  Only pairs whose texts have a Jaccard similarity
+of at least the limit are linked.
 """
 
 from __future__ import annotations
@@ -34,6 +36,9 @@ BANDS = 25
 ROWS = 6
 #: In buckets up to this size every pair is compared.
 SMALL_BUCKET = 6
+#: Parts a large bucket is gone through in, and the first and last part of each pass.
+PARTS = 64
+PASSES = ((0, 0), (1, 7), (8, PARTS - 1))
 
 
 def first_arrivals(elements: np.ndarray, weights: np.ndarray, registers: int) -> np.ndarray:
@@ -109,22 +114,40 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, words: int = WORDS, least:
 
 
 def candidate_pairs(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs to compare in buckets (``key``, ``doc``), and which of them stand for a large bucket.
+    """The first pairs (``a``, ``b``) to compare in buckets (``key``, ``doc``), and the members of large buckets.
 
-    Both have ``a`` and ``b``; the second also has the ``key``.
+    Small buckets give all their pairs, large ones each member with the most connected one.
     """
     sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = saved(members.join(sizes, "key"), "buckets")
     links = members.groupBy("doc").agg(F.sum("n").alias("links"))
-    centres = members.join(links, "doc").groupBy("key").agg(
+    small, large = members.where(F.col("n") <= SMALL_BUCKET), members.where(F.col("n") > SMALL_BUCKET)
+    centres = large.join(links, "doc").groupBy("key").agg(
         F.max(F.struct("links", (-F.col("doc")).alias("last"))).alias("best")).select(
         "key", (-F.col("best.last")).alias("b"))
-    stars = members.join(centres, "key").where("doc != b").select("key", "n", F.col("doc").alias("a"), "b")
-    small = members.where(F.col("n") <= SMALL_BUCKET)
+    stars = large.join(centres, "key").where("doc != b").select(F.col("doc").alias("a"), "b")
     each = (small.select("key", F.col("doc").alias("a")).join(small.select("key", F.col("doc").alias("b")), "key")
             .where("a > b").select("a", "b"))
-    stars = saved(stars.where(F.col("n") > SMALL_BUCKET).select("key", "a", "b"), "stars")
-    return each.union(stars.select("a", "b")).distinct(), stars
+    return each.union(stars).distinct(), large.select("key", "doc")
+
+
+def open_pairs(large: DataFrame, links: DataFrame, first: int, last: int) -> DataFrame:
+    """Pairs of large buckets (``key``, ``doc``) that could still join two classes of ``links``.
+
+    The largest class of a bucket is sought by the members outside it, in the
+    parts ``first`` to ``last`` of the bucket.
+    """
+    placed = saved(large.join(components(links), "doc", "left").select(
+        "key", "doc", F.coalesce("root", "doc").alias("root")), "placed")
+    mixed_buckets = (placed.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("key")
+                     .agg(F.max(F.struct("n", "root")).alias("largest"), F.count(F.lit(1)).alias("classes"))
+                     .where("classes > 1").select("key", F.col("largest.root").alias("main")))
+    seekers = placed.join(mixed_buckets, "key").where("root != main").select(
+        "key", F.col("doc").alias("one"), F.col("root").alias("own"),
+        F.explode(F.sequence(F.lit(first), F.lit(last))).alias("part"))
+    others = placed.withColumn("part", F.pmod(F.xxhash64("doc"), F.lit(PARTS)).cast("int"))
+    return (seekers.join(others, ["key", "part"]).where("own != root")
+            .select(F.greatest("one", "doc").alias("a"), F.least("one", "doc").alias("b")).distinct())
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -163,22 +186,18 @@ def duplicate_classes(docs: DataFrame, words: int = WORDS, least: float = SIMILA
     firsts = sketches.join(copies, (sketches.digest == copies.digest) & (F.col("doc_id") == F.col("first"))) \
         .select(F.col("doc_id").alias("doc"), "bands").dropDuplicates(["doc"])
     members = firsts.select("doc", F.explode("bands").alias("key"))
-    links, texts = None, None
-    for _ in range(bands):
-        pairs, stars = candidate_pairs(members)
-        pairs = saved(pairs, "pairs")
-        if pairs.isEmpty():
-            break
+    pairs, large = candidate_pairs(members)
+    pairs, links = saved(pairs, "pairs"), None
+    if not pairs.isEmpty():
+        # whoever shares a bucket; later passes compare no others
         wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-        if texts is None:
-            texts = saved(docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
-                          .join(wanted, "doc_id").dropDuplicates(["doc_id"]), "texts")
-        good = saved(similar_pairs(pairs, texts, words, least), "links")
-        links = good if links is None else links.union(good)
-        # whoever does not match the centre of a large bucket meets the others of its kind in a finer one
-        rest = stars.join(good, ["a", "b"], "left_anti").select("key", F.col("a").alias("doc"))
-        members = rest.join(firsts, "doc").select(
-            "doc", F.xxhash64("key", F.get("bands", F.pmod("key", F.lit(bands)).cast("int"))).alias("key")).distinct()
+        texts = saved(docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
+                      .join(wanted, "doc_id").dropDuplicates(["doc_id"]), "texts")
+        links = saved(similar_pairs(pairs, texts, words, least), "links")
+        for first, last in PASSES:
+            pairs = saved(open_pairs(large, links, first, last), "pairs")
+            if not pairs.isEmpty():
+                links = links.union(saved(similar_pairs(pairs, texts, words, least), "links"))
     classes = copies.select("digest", F.col("first").alias("class_id"))
     if links is not None:
         roots = components(links)

@@ -144,6 +144,21 @@ def test_large_family_of_edited_copies_is_one_class(spark):
     assert {r["class_id"] for r in got} == {0}
 
 
+def test_edits_of_edits_join_a_large_family(spark):
+    def edited(words, seed, n):
+        words = list(words)
+        for k in np.random.default_rng(seed).choice(400, n, replace=False):
+            words[k] = f"edit{seed}x{k}"
+        return words
+
+    base = prose(78, 400).split()
+    first = [edited(base, i, 7) for i in range(1, 200)]
+    second = [edited(first[i], 1000 + i, 8) for i in range(60)]  # most are too far from the base, all near their parent
+    table = [(i, " ".join(words)) for i, words in enumerate([base, *first, *second])]
+    got = neardup.duplicate_classes(spark.createDataFrame(table, "doc_id bigint, text string")).collect()
+    assert {r["class_id"] for r in got} == {0}
+
+
 def test_first_arrivals_estimate_weighted_similarity():
     ids = neardup.mixed(np.arange(1, 400, dtype=np.uint64))
     same = [np.mean(neardup.first_arrivals(a := ids + np.uint64(k), np.ones(399), 128)
