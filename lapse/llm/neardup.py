@@ -5,7 +5,8 @@ arrivals of a Poisson process, at the rate of its weight, to random registers,
 and a register keeps the shingle that arrives first.  Two texts agree in a
 register with the probability Jaccard similarity of their weights.  Arrivals
 later than the last register's first one change nothing, so a shingle stops
-there.
+there.  Texts that repeat shingles are sketched with equal weights as well: pairs
+are linked by their plain similarity, which repeats in one text do not lower.
 
 Registers are joined to bands, and documents that share a band are candidates.
 A large bucket is not expanded into pairs at once: its members are compared
@@ -66,17 +67,26 @@ def first_arrivals(elements: np.ndarray, weights: np.ndarray, registers: int) ->
 
 
 def band_keys(data: np.ndarray, words: int, bands: int, rows: int) -> tuple[bytes, list[int]]:
-    """A digest of a text's words, and its band keys (none without words)."""
+    """A digest of a text's words, and its band keys (none without words).
+
+    A text without repeated shingles has ``bands`` keys, any other up to twice
+    as many: by weight and with equal weights, which share their key space.
+    """
     hashes = word_hashes(data)
     digest = hashlib.blake2b(hashes.tobytes(), digest_size=16).digest()
     if not len(hashes):
         return digest, []
     elements, counts = np.unique(shingles(hashes, words), return_counts=True)
-    found = first_arrivals(elements, 1 + np.log(counts), bands * rows).reshape(bands, rows)
-    keys = np.arange(1, bands + 1, dtype=np.uint64)
-    for row in found.T:
-        keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + row)
-    return digest, keys.view(np.int64).tolist()
+    weights = [np.ones(len(counts))]
+    if counts.max() > 1:
+        weights.append(1 + np.log(counts))
+    found = []
+    for weight in weights:
+        keys = np.arange(1, bands + 1, dtype=np.uint64)
+        for row in first_arrivals(elements, weight, bands * rows).reshape(bands, rows).T:
+            keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + row)
+        found.append(keys)
+    return digest, np.unique(np.concatenate(found)).view(np.int64).tolist()
 
 
 def sketch(docs: DataFrame, words: int = WORDS, bands: int = BANDS, rows: int = ROWS) -> DataFrame:

@@ -166,6 +166,18 @@ def test_first_arrivals_estimate_weighted_similarity():
     assert abs(np.mean(same) - 300 / 399) < 0.04
 
 
+def test_passages_repeated_in_one_text_hide_no_candidate():
+    def keys(words):
+        data = np.frombuffer(" ".join(words).encode(), np.uint8)
+        return set(neardup.band_keys(data, neardup.WORDS, neardup.BANDS, neardup.ROWS)[1])
+
+    for seed in range(60):
+        words = prose(seed, 500).split()
+        # the other text repeats a fifth of the common passage and ends differently: plain similarity about 0.8
+        other = words[:450] + words[:90] * 50 + prose(9000 + seed, 50).split()
+        assert keys(words) & keys(other)
+
+
 def test_personal_data_spans(docs, none):
     got = {r["doc_id"]: r for r in privacy.find_personal_data(docs).collect()}
     r = got[7]
