@@ -152,8 +152,8 @@ def test_edits_of_edits_join_a_large_family(spark):
         return words
 
     base = prose(78, 400).split()
-    first = [edited(base, i, 7) for i in range(1, 200)]
-    second = [edited(first[i], 1000 + i, 8) for i in range(60)]  # most are too far from the base, all near their parent
+    first = [edited(base, i, 8) for i in range(1, 400)]
+    second = [edited(first[i], 1000 + i, 8) for i in range(100)]  # most are too far from the base, all near their parent
     table = [(i, " ".join(words)) for i, words in enumerate([base, *first, *second])]
     got = neardup.duplicate_classes(spark.createDataFrame(table, "doc_id bigint, text string")).collect()
     assert {r["class_id"] for r in got} == {0}
@@ -200,6 +200,14 @@ def test_term_that_reveals_an_address_is_removed(spark):
     assert clean[10] == prose(10, 80) and clean[300] == f"{prose(5000, 60)} [EMAIL]"
 
 
+def test_copies_of_a_text_do_not_hide_a_revealing_term(spark):
+    # made-up people: a nickname stands beside one address in 4 texts, one of which has 100 copies
+    table = [(i, f"{prose(i, 40)} Zorblax ann@mail.example.com {prose(1000 + i, 40)}") for i in range(4)]
+    table += [(1000 + i, table[0][1]) for i in range(100)] + [(i, prose(i, 80)) for i in range(4, 200)]
+    clean = privacy.sanitise_documents(spark.createDataFrame(table, "doc_id bigint, text string")).collect()
+    assert len(clean) == len(table) and all("Zorblax" not in r["text"] for r in clean)
+
+
 def test_quality_is_learned_and_held_out_texts_are_scored(spark, data_root, none):
     got = quality.scored_documents(spark, f"{data_root}/sf0.01").toPandas()
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet").toPandas()
