@@ -3,8 +3,9 @@
 Lines are normalised and hashed, and the documents of a host that hold a line
 are counted.  Lines above the limit are boilerplate and are removed; a document
 that loses nearly all its words that way is rejected.  Versions of one document
-count once, or a page that was copied often would condemn its own text: of two
-documents only those count as different whose longest other lines differ.
+count once, or a page that was copied often would condemn its own text: a
+document is known by its rarest other line.  A line that begins or ends like a
+more frequent one is an edited copy of that, and makes no document of its own.
 
 Everything is a DataFrame expression; texts never leave the JVM.
 """
@@ -22,6 +23,8 @@ LEAST_WORDS = 50
 MOST_REPEATED = 50
 #: A line in more documents of one host is removed.
 LINE_DOCUMENTS = 10
+#: So many equal words at its beginning or end make a line an edited copy of a more frequent one.
+END_WORDS = 4
 #: A document is rejected if less than this share of its words is left.
 LEAST_LEFT = 0.2
 
@@ -80,21 +83,35 @@ def common_lines(docs: DataFrame, host: str = "source", most: int = LINE_DOCUMEN
     """Occurrences of lines above the limit: ``doc_id``, ``text_hash``, ``line`` (a hash) and their ``words``."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     hashed = F.transform(F.split("text", "\n"), lambda x, i: F.named_struct(
-        F.lit("size"), F.length(x), F.lit("line"), _hashed(x), F.lit("at"), i,
-        F.lit("words"), F.size(F.split(F.trim(x), _SPACE_RUN)), F.lit("ink"), x.rlike(_INK)))
-    sizes = F.sort_array(F.array_distinct(F.transform("hashed", lambda x: F.named_struct(
-        F.lit("size"), x["size"], F.lit("line"), x["line"]))), asc=False)
+        F.lit("line"), _hashed(x), F.lit("at"), i, F.lit("words"), F.size(F.split(F.trim(x), _SPACE_RUN)),
+        F.lit("head"), F.xxhash64(F.substring_index(F.lower(F.trim(x)), " ", END_WORDS)),
+        F.lit("tail"), F.xxhash64(F.substring_index(F.lower(F.trim(x)), " ", -END_WORDS)),
+        F.lit("ink"), x.rlike(_INK)))
+
+    def of_host(column: str, name: str) -> Column:
+        return F.xxhash64(F.col("host").isNull(), "host", column).alias(name)
+
     lines = (docs.select("doc_id", F.col(host).cast("string").alias("host"), text.alias("text"))
-             .select("doc_id", "host", F.xxhash64("text").alias("text_hash"), hashed.alias("hashed"))
-             .select("doc_id", "host", "text_hash", F.slice(sizes, 1, 2).alias("longest"), F.inline("hashed"))
-             .where("ink")
-             .select("doc_id", "text_hash", "at", "line", "words",
-                     F.xxhash64(F.col("host").isNull(), "host", "line").alias("key"),
-                     F.when(F.col("line") == F.get("longest", F.lit(0))["line"], F.get("longest", F.lit(1))["line"])
-                     .otherwise(F.get("longest", F.lit(0))["line"]).alias("other")))
+             .select("doc_id", "host", F.xxhash64("text").alias("text_hash"), F.inline(hashed)).where("ink")
+             .select("doc_id", "text_hash", "at", "line", "words", of_host("line", "key"),
+                     of_host("text_hash", "page"), of_host("head", "head"), of_host("tail", "tail")))
     lines = saved(lines, "lines")
-    frequent = (lines.select("key", "other").distinct().groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-                .where(F.col("n") > most).select("key"))
+    # equal texts of a host are one page
+    shared = saved(lines.select("key", "page", "head", "tail").distinct().groupBy("key", "head", "tail")
+                   .agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared-lines")
+    often = shared.where(F.col("n") > most).select("key")
+    held = saved(lines.join(often, "key").select("key", "page").distinct(), "held-lines")
+    inside = (lines.join(held.select("page").distinct(), "page", "left_semi")
+              .select("page", "key", "head", "tail").distinct()
+              .join(shared.select("key", "n"), "key", "left").withColumn("n", F.coalesce("n", F.lit(1))))
+    for end in ("head", "tail"):
+        inside = inside.join(shared.groupBy(end).agg(F.max("n").alias(f"{end}_n")), end, "left")
+    own = inside.where(F.greatest("n", "head_n", "tail_n") == F.col("n"))
+    rarest = own.groupBy("page").agg(F.min(F.struct("n", "key")).alias("first"), F.slice(
+        F.sort_array(F.collect_list(F.struct("n", "key"))), 2, 1).alias("next"))
+    other = F.when(F.col("first.key") == F.col("key"), F.get("next", F.lit(0))["key"]).otherwise(F.col("first.key"))
+    frequent = (held.join(rarest, "page", "left").select("key", F.coalesce(other, "key").alias("other")).distinct()
+                .groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most).select("key"))
     return lines.join(frequent, "key").select("doc_id", "text_hash", "at", "line", "words").distinct()
 
 

@@ -123,6 +123,22 @@ def test_lines_of_many_documents_go_but_copies_stay(spark):
     assert all("reserved" not in text for text in kept.values()) and kept[100] == page
 
 
+def test_several_shared_lines_go_whatever_their_length(spark):
+    menu, notice, long = prose(700, 6), prose(701, 20), prose(702, 60)
+    table = [(i, f"{menu}\n{prose(i, 50)}\n{long}\n{notice}", "h") for i in range(20)]
+    table += [(100 + i, f"{menu}\n{long}\n{prose(800 + i, 5)}\n{notice}", "h") for i in range(12)]
+    page = [prose(950 + k, 30) for k in range(8)]
+    for i in range(40):  # versions of one page, each with an edited word
+        lines = [x.split() for x in page]
+        lines[i % 8][i % 30] = f"edit{i}"
+        table.append((200 + i, "\n".join(map(" ".join, lines)), "h"))
+    kept = {r["doc_id"]: r["text"] for r in rules.clean_documents(
+        spark.createDataFrame(table, "doc_id bigint, text string, source string")).collect()}
+    assert set(kept) == {*range(20), *range(200, 240)}
+    assert all(kept[i] == prose(i, 50) for i in range(20))
+    assert all(kept[i] == text for i, text, _ in table if i >= 200)
+
+
 def test_near_copies_share_a_class(docs, none):
     got = {r["doc_id"]: r["class_id"] for r in neardup.duplicate_classes(docs).collect()}
     assert got == {0: 0, 1: 0, 2: 0, 3: 3, 4: 3, 5: 3} | {i: i for i in range(6, 12)}
