@@ -54,3 +54,15 @@ def test_neighbours_equal_a_full_search(spark):
         assert np.allclose(own.sort_values("rank").score, scores[own.sort_values("rank").vec_id])
     assert got.query_id.nunique() == 15 and np.mean(hits) >= 0.9
     assert neighbours.nearest(data.limit(0), "vec_id % 20 = 0").count() == 0
+
+
+def test_known_neighbours_do_not_hide_new_ones(spark):
+    angles = np.arange(12) / 20
+    data = spark.createDataFrame([(i, [float(np.cos(a)), float(np.sin(a))]) for i, a in enumerate(angles)],
+                                 "vec_id bigint, embedding array<double>")
+    group = neighbours.encode(data).selectExpr(
+        "named_struct('id', id, 'code', code, 'floor', float('-inf'), "
+        "'known', if(id = 0, array(1L, 2L, 3L, 4L, 5L), cast(array() as array<bigint>))) AS member").selectExpr(
+        "collect_list(member) AS members")
+    learned = {r["other"] for r in neighbours._meet(group, 5).collect() if r["id"] == 0}
+    assert learned == {6, 7, 8, 9, 10}
