@@ -227,12 +227,12 @@ def test_copies_of_a_text_do_not_hide_a_revealing_term(spark):
 def test_edited_copies_do_not_hide_a_revealing_term(spark):
     # made-up people: 5 unrelated texts prove a nickname, 20 edited copies of one text hold the same address
     table = [(i, f"{prose(i, 40)} Zorblax ann@mail.example.com {prose(1000 + i, 40)}") for i in range(5)]
-    table += [(500 + i, f"{prose(4000, 200)} ann@mail.example.com {prose(4001, 200)} edit{i}") for i in range(20)]
+    table += [(500 + i, f"{prose(4000, 200)} ann@mail.example.com {prose(4001, 200)} {prose(7000 + i, 1)}") for i in range(20)]
     table += [(i, prose(i, 80)) for i in range(5, 200)]
     clean = {r["doc_id"]: r["text"] for r in privacy.sanitise_documents(
         spark.createDataFrame(table, "doc_id bigint, text string")).collect()}
     assert all("Zorblax" not in clean[i] for i in range(5))
-    assert clean[500] == f"{prose(4000, 200)} [EMAIL] {prose(4001, 200)} edit0"
+    assert clean[500] == f"{prose(4000, 200)} [EMAIL] {prose(4001, 200)} {prose(7000, 1)}"
 
 
 def test_quality_is_learned_and_held_out_texts_are_scored(spark, data_root, none):
