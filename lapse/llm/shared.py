@@ -23,6 +23,22 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Entries of a lookup table that are held by a larger share of the rows than 1 in this number are broadcast.
+FREQUENT = 1000
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join every row with its entry in ``table``, whose column ``n`` counts the rows of each entry.
+
+    Entries that many rows share are broadcast, which can be ``FREQUENT`` at
+    most, so no task gets all rows of one key.  Both should be written tables.
+    """
+    often = F.col("n") * FREQUENT > rows.count()
+    frequent = F.broadcast(table.where(often))
+    return rows.join(frequent, keys).unionByName(
+        rows.join(frequent, keys, "left_anti").join(table.where(~often), keys))
+
+
 def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "rank") -> DataFrame:
     """Number the rows of each group from 0 without gathering a group in one task.
 
