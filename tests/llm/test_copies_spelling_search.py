@@ -104,7 +104,7 @@ def test_spelling_variants_equal_all_pairs(spark):
             at = rng.integers(0, 7)
             words[k] = words[k][:at] + rng.choice(["", "q", "qu", words[k][at]]) + words[k][at + rng.integers(0, 2):]
         texts.append((doc, " ".join(words)))
-    texts += [(500, "information " * 900), (501, "informations " * 80), (502, "informationss " * 4)]  # forms of forms
+    texts += [(500, "information " * 900), (501, "informations " * 80), (503, "informationss " * 4)]  # forms of forms
     texts.append(texts[-1])
     got = spelling.spelling_forms(table(spark, texts)).collect()
     want = spelled(texts)
