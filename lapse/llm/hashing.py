@@ -29,7 +29,8 @@ def word_hashes(data: np.ndarray) -> np.ndarray:
     stops = np.append(np.flatnonzero(before & ~ink), len(data))[:len(starts)]
     sizes = stops - starts
     place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    codes = _BYTES[data[ink]] * _PLACES[np.minimum(place, len(_PLACES) - 1)]
+    turns = (2 * (place // len(_PLACES)) + 1).astype(np.uint64)  # places of longer words differ as well
+    codes = _BYTES[data[ink]] * _PLACES[place % len(_PLACES)] * turns
     return mixed(np.add.reduceat(codes, np.cumsum(sizes) - sizes))
 
 

@@ -9,13 +9,15 @@ there.  Texts that repeat shingles are sketched with equal weights as well: pair
 are linked by their plain similarity, which repeats in one text do not lower.
 
 Registers are joined to bands, and documents that share a band are candidates.
-A large bucket is not expanded into pairs at once: its members are compared
-with its most connected one, which in a family of edited copies is the text
-they come from.  Members that are not yet in one class with most of the bucket
-are then compared with all others in it, part by part, until they are or no
-part is left.  So no link between two classes is missed, and pairs within a
-class are not compared again.  Only pairs whose texts have a Jaccard similarity
-of at least the limit are linked.
+Small buckets are compared pair by pair.  In a large one every member is compared
+with its centre only, the member that shares most buckets with others; in a
+family of edited copies that is about the text they come from.  What is left are
+pairs of which one text is not similar to the centre.  Two texts that differ from
+the centre in no common shingle are at most as similar to each other as each is to
+the centre, so such a text can only be linked to one that shares a difference with
+it.  Shared differences make the next, smaller buckets, until none are left.  So no
+link is lost, and a large family never costs all its pairs.  Only pairs whose texts
+have a Jaccard similarity of at least the limit are linked.
 """
 
 from __future__ import annotations
@@ -35,11 +37,9 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS = 25
 ROWS = 6
-#: In buckets up to this size every pair is compared.
-SMALL_BUCKET = 6
-#: Parts a large bucket is gone through in, and the first and last part of each pass.
-PARTS = 64
-PASSES = ((0, 0), (1, 7), (8, PARTS - 1))
+#: In buckets of texts that share a band every pair is compared up to the first size, and up to the second where
+#: texts share a difference from a centre, which few do by chance.
+SMALL_BUCKET, SMALL_DIFFERENCE = 6, 16
 
 
 def first_arrivals(elements: np.ndarray, weights: np.ndarray, registers: int) -> np.ndarray:
@@ -73,7 +73,7 @@ def band_keys(data: np.ndarray, words: int, bands: int, rows: int) -> tuple[byte
     as many: by weight and with equal weights, which share their key space.
     """
     hashes = word_hashes(data)
-    digest = hashlib.blake2b(hashes.tobytes(), digest_size=16).digest()
+    digest = hashlib.blake2b(b" ".join(data.tobytes().split()), digest_size=16).digest()
     if not len(hashes):
         return digest, []
     elements, counts = np.unique(shingles(hashes, words), return_counts=True)
@@ -103,61 +103,93 @@ def sketch(docs: DataFrame, words: int = WORDS, bands: int = BANDS, rows: int =
         make, "doc_id bigint, digest binary, bands array<bigint>")
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, words: int = WORDS, least: float = SIMILARITY) -> DataFrame:
-    """The rows (``a``, ``b``) of ``pairs`` whose texts have a Jaccard similarity of ``least`` or more."""
-    def check(batches):
+def compared(pairs: DataFrame, texts: DataFrame, words: int = WORDS, least: float = SIMILARITY) -> DataFrame:
+    """Compare the texts of ``pairs`` (``a``, ``b``, ``star``: whether ``b`` is the centre of a large bucket).
+
+    Adds the Jaccard ``similarity``, and ``linked`` if it is at least ``least``.
+    Of a text compared with a centre it also tells the shingles only the text
+    has (``own``) and only the centre has (``lacking``), by how many it is
+    ``smaller``, and the ``excess`` of its differences over what a link allows.
+    """
+    def compare(batches):
         last, known = None, None
         for batch in batches:
-            (one, at), (two, to) = text_bytes(batch.column(2)), text_bytes(batch.column(3))
-            keep = []
-            for i, b in enumerate(batch.column(1).to_pylist()):
+            (one, at), (two, to) = text_bytes(batch.column("text_a")), text_bytes(batch.column("text_b"))
+            rows = []
+            for i, (b, star) in enumerate(zip(batch.column("b").to_pylist(), batch.column("star").to_pylist())):
                 if b != last:
                     last, known = b, np.unique(shingles(word_hashes(two[to[i]:to[i + 1]]), words))
-                own = np.unique(shingles(word_hashes(one[at[i]:at[i + 1]]), words))
-                common = len(own) + len(known) - len(np.union1d(own, known))
-                keep.append(common >= least * (len(own) + len(known) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                text = np.unique(shingles(word_hashes(one[at[i]:at[i + 1]]), words))
+                own = np.setdiff1d(text, known, assume_unique=True)
+                common = len(text) - len(own)
+                union = len(known) + len(own)
+                lacking = np.setdiff1d(known, text, assume_unique=True) if star else own[:0]
+                rows.append((common / union if union else 1.0, common >= least * union,
+                             own.view(np.int64) if star else (), lacking.view(np.int64),
+                             len(known) - len(text), least * union - common))
+            kinds = [pa.float64(), pa.bool_(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.float64()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a"), batch.column("b"), *(pa.array([r[k] for r in rows], kinds[k]) for k in range(6))],
+                ["a", "b", "similarity", "linked", "own", "lacking", "smaller", "excess"])
 
     both = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(check, "a bigint, b bigint")
+    return both.select("a", "b", "star", "text_a", "text_b").mapInArrow(
+        compare, "a bigint, b bigint, similarity double, linked boolean, own array<bigint>, lacking array<bigint>, "
+                 "smaller bigint, excess double")
+
 
+def bucket_pairs(buckets: DataFrame, small_size: int) -> DataFrame:
+    """The pairs to compare in ``buckets`` (``key``, ``doc``, ``n`` members, ``central``, ``seeks``).
+
+    Buckets up to ``small_size`` give all pairs of which one member ``seeks``,
+    larger ones each member with the most ``central`` one.
+    """
+    small, large = buckets.where(F.col("n") <= small_size), buckets.where(F.col("n") > small_size)
+    centres = large.groupBy("key").agg(F.max(F.struct("central", F.bitwise_not("doc").alias("doc"))).alias("best")) \
+        .select("key", F.bitwise_not("best.doc").alias("b"))
+    stars = large.join(centres, "key").where("doc != b").select(F.col("doc").alias("a"), "b", F.lit(True).alias("star"))
+    one, two = (small.select("key", F.col("doc").alias(x), F.col("seeks").alias(f"{x}_seeks")) for x in "ab")
+    each = one.join(two, "key").where("a > b AND (a_seeks OR b_seeks)").select("a", "b", F.lit(False).alias("star"))
+    return each.union(stars).groupBy("a", "b").agg(F.max("star").alias("star"))
 
-def candidate_pairs(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The first pairs (``a``, ``b``) to compare in buckets (``key``, ``doc``), and the members of large buckets.
 
-    Small buckets give all their pairs, large ones each member with the most connected one.
+def difference_buckets(found: DataFrame) -> DataFrame:
+    """The next buckets: texts that share a difference from a centre that one of them is not similar to.
+
+    A shared missing shingle alone only matters to a text that is smaller than
+    the centre by more than the other one's excess.
     """
+    stars = found.where(F.size("own") + F.size("lacking") > 0).withColumn("seeks", ~F.col("linked"))
+    bounds = stars.groupBy("b").agg(F.max("smaller").alias("most"), F.min(F.when(F.col("seeks"), F.col("excess"))).alias("least"))
+    stars = stars.join(bounds.where("least IS NOT NULL"), "b")
+    matters = (F.col("seeks") & (F.col("excess") <= F.col("most"))) | (F.col("smaller") >= F.col("least"))
+    sides = F.explode(F.concat(
+        F.transform("own", lambda s: F.xxhash64("b", s)),
+        F.when(matters & (F.col("most") > 0), F.transform("lacking", lambda s: F.xxhash64("b", s, F.lit(1))))
+        .otherwise(F.array().cast("array<bigint>"))))
+    members = saved(stars.select(F.col("a").alias("doc"), F.col("similarity").alias("central"), "seeks",
+                                 sides.alias("key")), "differences")
+    sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("seeks").alias("wanted"))
+    return members.join(sizes.where("n > 1 AND wanted").drop("wanted"), "key")
+
+
+def linked_pairs(members: DataFrame, docs: DataFrame, words: int = WORDS, least: float = SIMILARITY) -> DataFrame | None:
+    """Pairs (``a``, ``b``) of similar texts that connect whatever shares a bucket of ``members`` (``key``, ``doc``)."""
     sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = saved(members.join(sizes, "key"), "buckets")
-    links = members.groupBy("doc").agg(F.sum("n").alias("links"))
-    small, large = members.where(F.col("n") <= SMALL_BUCKET), members.where(F.col("n") > SMALL_BUCKET)
-    centres = large.join(links, "doc").groupBy("key").agg(
-        F.max(F.struct("links", (-F.col("doc")).alias("last"))).alias("best")).select(
-        "key", (-F.col("best.last")).alias("b"))
-    stars = large.join(centres, "key").where("doc != b").select(F.col("doc").alias("a"), "b")
-    each = (small.select("key", F.col("doc").alias("a")).join(small.select("key", F.col("doc").alias("b")), "key")
-            .where("a > b").select("a", "b"))
-    return each.union(stars).distinct(), large.select("key", "doc")
-
-
-def open_pairs(large: DataFrame, links: DataFrame, first: int, last: int) -> DataFrame:
-    """Pairs of large buckets (``key``, ``doc``) that could still join two classes of ``links``.
-
-    The largest class of a bucket is sought by the members outside it, in the
-    parts ``first`` to ``last`` of the bucket.
-    """
-    placed = saved(large.join(components(links), "doc", "left").select(
-        "key", "doc", F.coalesce("root", "doc").alias("root")), "placed")
-    mixed_buckets = (placed.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("key")
-                     .agg(F.max(F.struct("n", "root")).alias("largest"), F.count(F.lit(1)).alias("classes"))
-                     .where("classes > 1").select("key", F.col("largest.root").alias("main")))
-    seekers = placed.join(mixed_buckets, "key").where("root != main").select(
-        "key", F.col("doc").alias("one"), F.col("root").alias("own"),
-        F.explode(F.sequence(F.lit(first), F.lit(last))).alias("part"))
-    others = placed.withColumn("part", F.pmod(F.xxhash64("doc"), F.lit(PARTS)).cast("int"))
-    return (seekers.join(others, ["key", "part"]).where("own != root")
-            .select(F.greatest("one", "doc").alias("a"), F.least("one", "doc").alias("b")).distinct())
+    shares = members.groupBy("doc").agg(F.sum("n").cast("double").alias("central"))
+    buckets = saved(members.join(shares, "doc").withColumn("seeks", F.lit(True)), "buckets")
+    texts = saved(docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
+                  .join(shares.select(F.col("doc").alias("doc_id")), "doc_id").dropDuplicates(["doc_id"]), "texts")
+    links, small_size = None, SMALL_BUCKET
+    while not buckets.isEmpty():
+        found = saved(compared(saved(bucket_pairs(buckets, small_size), "pairs"), texts, words, least), "compared")
+        small_size = SMALL_DIFFERENCE
+        new = found.where("linked").select("a", "b")
+        links = new if links is None else links.union(new)
+        buckets = saved(difference_buckets(found), "buckets")
+    return links
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -195,19 +227,7 @@ def duplicate_classes(docs: DataFrame, words: int = WORDS, least: float = SIMILA
     copies = saved(sketches.groupBy("digest").agg(F.min("doc_id").alias("first")), "copies")
     firsts = sketches.join(copies, (sketches.digest == copies.digest) & (F.col("doc_id") == F.col("first"))) \
         .select(F.col("doc_id").alias("doc"), "bands").dropDuplicates(["doc"])
-    members = firsts.select("doc", F.explode("bands").alias("key"))
-    pairs, large = candidate_pairs(members)
-    pairs, links = saved(pairs, "pairs"), None
-    if not pairs.isEmpty():
-        # whoever shares a bucket; later passes compare no others
-        wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-        texts = saved(docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
-                      .join(wanted, "doc_id").dropDuplicates(["doc_id"]), "texts")
-        links = saved(similar_pairs(pairs, texts, words, least), "links")
-        for first, last in PASSES:
-            pairs = saved(open_pairs(large, links, first, last), "pairs")
-            if not pairs.isEmpty():
-                links = links.union(saved(similar_pairs(pairs, texts, words, least), "links"))
+    links = linked_pairs(firsts.select("doc", F.explode("bands").alias("key")), docs, words, least)
     classes = copies.select("digest", F.col("first").alias("class_id"))
     if links is not None:
         roots = components(links)
