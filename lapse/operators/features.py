@@ -86,13 +86,18 @@ def snapshot_features(daily: DataFrame, start=None, stop=None,
     :func:`lapse.operators.activity.daily_activity` (with lines when
     ``with_products``).  With ``horizon`` the result also has ``churned``.
     """
+    return features_in_windows(with_history(daily, history), start, stop, where, window, windows, horizon, with_products)
+
+
+def with_history(daily: DataFrame, history: str = "as_of") -> DataFrame:
+    """Daily rows with their customer's totals: first and last active day, active days, transactions and points."""
     if history not in ("as_of", "full"):
         raise ValueError("history must be 'as_of' or 'full'")
     day = F.col("event_day")
     cust = Window.partitionBy("customer_id")
     frame = cust.orderBy("event_day").rowsBetween(Window.unboundedPreceding, Window.currentRow) \
         if history == "as_of" else cust
-    hist = daily.select(
+    return daily.select(
         "*",
         F.min(day).over(frame).alias("first_day"),
         F.count(F.lit(1)).over(frame).alias("h_days"),
@@ -100,6 +105,13 @@ def snapshot_features(daily: DataFrame, start=None, stop=None,
         F.sum("earned").over(frame).alias("h_earned"),
         F.max(day).over(frame).alias("h_last"),
     )
+
+
+def features_in_windows(hist: DataFrame, start=None, stop=None, where: Callable[[Column], Column] | None = None,
+                        window: int = 21, windows: Sequence[int] = WINDOWS, horizon: int | None = None,
+                        with_products: bool = True) -> DataFrame:
+    """Snapshot features from daily rows that carry their customer's totals (see :func:`snapshot_features`)."""
+    day = F.col("event_day")
     lo_k = -(horizon - 1) if horizon else 1
     if start is not None:
         hist = hist.where(day >= F.date_sub(as_date(start), window))

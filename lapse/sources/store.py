@@ -174,3 +174,14 @@ def completed_dates(spark: SparkSession, store: str, table: str, dates: Iterable
     now = stored_counts(spark, store, table, dates)
     return (newest.join(now, "as_of").where(F.col("logged") == F.col("n_rows"))
             .select("as_of"))
+
+
+def newest_completed(spark: SparkSession, store: str, table: str, before=None) -> dt.date | None:
+    """The newest date of a table in the completion log, before a date if one is given."""
+    log = read_table(spark, table_location(store, COMPLETED), COMPLETED_SCHEMA)
+    if log is None:
+        return None
+    log = log.where(F.col("table_name") == table)
+    if before is not None:
+        log = log.where(F.col("as_of") < to_date(before))
+    return log.agg(F.max("as_of")).first()[0]
