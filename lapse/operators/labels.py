@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapse.functions.columns import as_date
@@ -70,6 +70,25 @@ def latest_snapshot_spine(snapshots: DataFrame) -> DataFrame:
     return snapshots.where(F.col("as_of") == newest).select(*KEYS).distinct()
 
 
+def with_newest_snapshot(events: DataFrame, snapshots: DataFrame, day: str = "event_day") -> DataFrame:
+    """Attach to each event its customer's newest snapshot row that is not later than the event's ``day``.
+
+    Events without one stay, with nulls.  Snapshots and the days with events are
+    put in one order and the last snapshot is carried forward.  A customer has
+    one row per day there, however many events, so no range join and no large
+    window is needed.
+    """
+    values = [c for c in snapshots.columns if c != "customer_id"]
+    found = snapshots.select("customer_id", F.col("as_of").alias(day), F.struct(*values).alias("snapshot"))
+    asked = events.where(F.col("customer_id").isNotNull()).select("customer_id", day).distinct()
+    days = (asked.withColumn("snapshot", F.lit(None).cast(found.schema["snapshot"].dataType)).unionByName(found)
+            .groupBy("customer_id", day).agg(F.max("snapshot").alias("snapshot")))
+    before = Window.partitionBy("customer_id").orderBy(day).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = days.select("customer_id", day, F.last("snapshot", ignorenulls=True).over(before).alias("snapshot"))
+    return (events.join(carried, ["customer_id", day], "left")
+            .select(*events.columns, *[F.col(f"snapshot.{c}").alias(c) for c in values]))
+
+
 def assemble(spine: DataFrame, general: DataFrame, points: DataFrame, product: DataFrame,
              transaction: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """Join the four feature tables onto a spine of keys: the 25 model features per key.

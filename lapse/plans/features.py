@@ -46,6 +46,15 @@ def bounded_raw(raw: DataFrame, low=None, high=None) -> DataFrame:
     return raw
 
 
+def bounded_log(clean: DataFrame, low=None, high=None) -> DataFrame:
+    """Rows of the stored clean log with ``low <= tx_date < high``; other dates are not read."""
+    if low is not None:
+        clean = clean.where(F.col("tx_date") >= F.lit(to_date(low)))
+    if high is not None:
+        clean = clean.where(F.col("tx_date") < F.lit(to_date(high)))
+    return clean
+
+
 def load_clean(spark: SparkSession, data_dir: str, low=None, high=None,
                raw: DataFrame | None = None) -> DataFrame:
     raw = read_transactions(spark, data_dir) if raw is None else raw
@@ -57,15 +66,16 @@ def build_snapshots(spark: SparkSession, data_dir: str, start=None, stop=None,
                     horizon: int | None = None,
                     where: Callable[[Column], Column] | None = None,
                     raw: DataFrame | None = None, lines: DataFrame | None = None,
-                    lifetime: bool = True) -> DataFrame:
+                    lifetime: bool = True, clean: DataFrame | None = None) -> DataFrame:
     """Snapshot features for ``start``..``stop`` read from the raw tables of ``data_dir``.
 
-    ``raw`` and ``lines`` replace the tables of ``data_dir`` when given.
+    ``raw`` and ``lines`` replace the tables of ``data_dir`` when given, and a
+    stored ``clean`` log replaces ``raw``, which saves removing repeated deliveries.
     ``lifetime=False`` allows the scan to skip history older than the window
     (only valid when no lifetime feature is used).
     """
     low, high = scan_bounds(start, stop, history if lifetime else None, 21, horizon)
-    clean = load_clean(spark, data_dir, low, high, raw)
+    clean = load_clean(spark, data_dir, low, high, raw) if clean is None else bounded_log(clean, low, high)
     if with_products and lines is None:
         lines = read_product_lines(spark, data_dir)
     daily = daily_activity(clean, lines if with_products else None)
@@ -75,11 +85,11 @@ def build_snapshots(spark: SparkSession, data_dir: str, start=None, stop=None,
 
 def snapshots_for_tables(spark: SparkSession, data_dir: str, dates: Sequence[dt.date], tables: Sequence[str],
                          history: str = "as_of", raw: DataFrame | None = None,
-                         lines: DataFrame | None = None) -> DataFrame:
+                         lines: DataFrame | None = None, clean: DataFrame | None = None) -> DataFrame:
     """Snapshots of exactly ``dates`` with what ``tables`` need, read from no more of the log than they need."""
     return build_snapshots(spark, data_dir, min(dates), max(dates), history, "product_features" in tables,
                            where=lambda c: c.isin(sorted(set(dates))), raw=raw, lines=lines,
-                           lifetime=not WINDOW_TABLES.issuperset(tables))
+                           lifetime=not WINDOW_TABLES.issuperset(tables), clean=clean)
 
 
 def materialise(df: DataFrame) -> DataFrame:
@@ -110,7 +120,7 @@ def write_tables(snap: DataFrame, store: str, dates_by_table: dict) -> list[Data
 def backfill(spark: SparkSession, data_dir: str, store: str, start=None, stop=None,
              tables: Sequence[str] = ALL_TABLES, history: str = "as_of",
              raw: DataFrame | None = None, lines: DataFrame | None = None,
-             dates: Iterable | None = None) -> DataFrame:
+             dates: Iterable | None = None, clean: DataFrame | None = None) -> DataFrame:
     """Fill feature tables for ``start``..``stop`` inclusive (default: today) in one run.
 
     Returns ``(table_name, as_of, n_rows)`` for every requested table and date,
@@ -123,7 +133,7 @@ def backfill(spark: SparkSession, data_dir: str, store: str, start=None, stop=No
     wanted = [to_date(d) for d in dates] if dates is not None else date_range(start, stop)
     if not wanted:
         return spark.createDataFrame([], "table_name string, as_of date, n_rows bigint")
-    snap = materialise(snapshots_for_tables(spark, data_dir, wanted, tables, history, raw, lines))
+    snap = materialise(snapshots_for_tables(spark, data_dir, wanted, tables, history, raw, lines, clean))
     reports = write_tables(snap, store, {t: wanted for t in tables})
     return reduce(DataFrame.unionByName, reports)
 

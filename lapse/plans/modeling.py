@@ -23,10 +23,15 @@ from lapse.operators.labels import (KEYS, assemble, latest_snapshot_spine,
                                     model_table_from_snapshot, training_cohort)
 from lapse.plans.features import build_snapshots, materialise
 from lapse.sources import store as st
+from lapse.sources.erased import without_erased
 from lapse.sources.schemas import FEATURE_SCHEMAS, RUN_METRICS_SCHEMA, SCORES_SCHEMA
 from lapse.sources.tables import CUSTOMERS_SCHEMA, current_customers
 
 
+#: Folders a customer table is divided into.
+CUSTOMER_PARTS = 64
+
+
 def training_table(spark: SparkSession, data_dir: str, anchor, holdout, horizon: int = 21,
                    history: str = "as_of", raw: DataFrame | None = None,
                    lines: DataFrame | None = None) -> DataFrame:
@@ -82,14 +87,17 @@ def merge_customers(incoming: DataFrame, lake: str) -> DataFrame:
     versions_path = f"{lake.rstrip('/')}/customer_versions"
     current_path = f"{lake.rstrip('/')}/customers"
     cols = CUSTOMERS_SCHEMA.fieldNames()
-    rows = incoming.select(*cols).where(F.col("customer_id").isNotNull())
+    rows = without_erased(incoming.select(*cols).where(F.col("customer_id").isNotNull()), lake)
     existing = st.read_table(spark, versions_path, CUSTOMERS_SCHEMA)
     if existing is not None:
         rows = existing.select(*cols).unionByName(rows)
     versions = rows.dropDuplicates(["customer_id", "updated_at"]).checkpoint(eager=True)
-    versions.write.mode("overwrite").parquet(versions_path)
-    current_customers(versions).write.mode("overwrite").parquet(current_path)
-    return spark.read.parquet(current_path)
+    # partitions are replaced once all rows are written, so a job that dies before loses nothing
+    part = F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_PARTS)).cast("int")
+    for rows, path in ((versions, versions_path), (current_customers(versions), current_path)):
+        (rows.withColumn("part", part).repartition("part").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(path))
+    return spark.read.parquet(current_path).drop("part")
 
 
 # ---------------------------------------------------------------- scores and run history

@@ -28,6 +28,7 @@ from lapse.operators.labels import model_table_from_snapshot
 from lapse.plans import modeling
 from lapse.plans.features import materialise, ts_literal, write_tables
 from lapse.plans.ingest import merge_clean_rows, read_clean_log
+from lapse.sources.erased import without_erased
 from lapse.sources.schemas import struct
 from lapse.sources.store import (completed_dates, newest_completed, read_snapshots, to_date,
                                  write_snapshots)
@@ -71,7 +72,7 @@ def take_in(raw: DataFrame, lake: str, day) -> DataFrame:
         last = newest_completed(spark, lake, "changes", before=day)
         if last is not None:
             batch = batch.where(F.col("loaded_at") >= ts_literal(last))
-        fresh = materialise(clean_log(batch))
+        fresh = materialise(clean_log(without_erased(batch, lake)))
         days = [r[0] for r in fresh.select("tx_date").distinct().collect()]
         stored = read_clean_log(spark, lake).where(F.col("tx_date").isin(days)).select(
             "tx_date", "txn_id", F.col("points").alias("old_points"), F.lit(True).alias("known"))

@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 from lapse.operators import evaluation as ev
 from lapse.operators import maintenance, reports, splits
 from lapse.operators.activity import active_day_gaps, daily_activity
-from lapse.operators.features import (MODEL_FEATURES, fill_gap_indicator, general_features, rfm,
+from lapse.operators.features import (GENERAL_COLUMNS, MODEL_FEATURES, fill_gap_indicator, general_features, rfm,
                                       transaction_features)
-from lapse.operators.labels import churn_labels, cohort_keys, latest_snapshot_spine
+from lapse.operators.labels import (churn_labels, cohort_keys, latest_snapshot_spine, newest_first,
+                                    with_newest_snapshot)
 from lapse.plans import features as fp
 from lapse.plans import ingest as ip
 from lapse.plans import modeling
 from lapse.plans.custom import run_feature_query
+from lapse.plans.erasure import erase_customers, write_product_lines
 from lapse.session import work_folder
 from lapse.sources import store as st
 from lapse.sources.schemas import FEATURE_SCHEMAS
@@ -194,6 +196,30 @@ def read_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.read_scores(spark, store)
 
 
+def features_before_redemption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every redemption with its customer's newest features of a Monday up to its day."""
+    store = work_folder(spark, "store")
+    mondays = st.date_range("2024-01-08", "2024-09-30")[::7]
+    fp.backfill(spark, data_dir, store, tables=("general_features",), dates=mondays)
+    stored = st.read_snapshots(spark, store, "general_features", FEATURE_SCHEMAS["general_features"])
+    redeemed = clean(spark, data_dir).where("points < 0").select("txn_id", "customer_id", "ts", "points", "tx_date")
+    found = with_newest_snapshot(redeemed, stored, "tx_date")
+    return found.select("txn_id", "customer_id", "ts", "points", "as_of",
+                        F.datediff("tx_date", "as_of").alias("age_days"), *GENERAL_COLUMNS[2:])
+
+
+def erase_customer_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a lake and a store, then erase every customer whose current e-mail flag is missing."""
+    lake, store = work_folder(spark, "lake"), work_folder(spark, "store")
+    ip.ingest(read_transactions(spark, data_dir), lake)
+    customers = modeling.merge_customers(read_customers(spark, data_dir), lake)
+    write_product_lines(read_product_lines(spark, data_dir), lake)
+    fp.backfill(spark, data_dir, store, *SEPTEMBER, clean=ip.read_clean_log(spark, lake))
+    scores = fp.materialise(general_scores(spark, data_dir, *SEPTEMBER).withColumnRenamed("score", "churn_probability"))
+    modeling.write_scores(scores, store, st.date_range(*SEPTEMBER))
+    return erase_customers(customers.where("has_email IS NULL"), lake, store)
+
+
 def latest_snapshot_spine_run(spark: SparkSession, data_dir: str) -> DataFrame:
     store = work_folder(spark, "store")
     dates = st.date_range(*SEPTEMBER) + [d("2024-06-15")]
@@ -295,6 +321,11 @@ def build_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
         modeling.training_table(spark, data_dir, ANCHOR, HOLDOUT, HORIZON), store)
 
 
+def newest_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard training table, its newest snapshot first."""
+    return newest_first(training(spark, data_dir))
+
+
 def training(spark: SparkSession, data_dir: str) -> DataFrame:
     return fp.materialise(modeling.training_table(spark, data_dir, ANCHOR, HOLDOUT, HORIZON))
 

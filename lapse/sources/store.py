@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Iterable
+from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -82,7 +83,7 @@ def _empty_partition(spark: SparkSession, df_schema: T.StructType, partition_col
                      location: str, value) -> None:
     data_schema = T.StructType([f for f in df_schema.fields if f.name != partition_col])
     (spark.createDataFrame([], data_schema).write.mode("overwrite")
-     .parquet(f"{location}/{partition_col}={value}"))
+     .parquet(f"{location}/{partition_col}={quote(str(value), safe=' +,;@~')}"))
 
 
 def replace_partitions(df: DataFrame, location: str, partition_col: str,
