@@ -660,3 +660,15 @@ JOIN t USING (as_of, customer_id)"""
 SCORING_TABLE_SEPTEMBER_END = _scoring_sql("2024-09-30")
 
 BY_QUERY["build_scoring_table"] = SCORING_TABLE_SEPTEMBER_END
+
+FEATURES_BEFORE_REDEMPTION = f"""WITH {CLEAN},
+g AS (SELECT * FROM ({general_sql('2024-01-08', '2024-09-30')})
+      WHERE date_diff('day', DATE '2024-01-08', as_of) % 7 = 0),
+redeemed AS (SELECT txn_id, customer_id, ts, points, tx_date FROM clean WHERE points < 0)
+SELECT r.txn_id, r.customer_id, r.ts, r.points, g.as_of,
+       CAST(date_diff('day', g.as_of, r.tx_date) AS INTEGER) AS age_days,
+       g.recency_days, g.frequency_days, g.monetary_points, g.tenure_days, g.txns_per_day, g.points_per_day
+FROM redeemed r ASOF LEFT JOIN g ON r.customer_id = g.customer_id AND r.tx_date >= g.as_of"""
+
+BY_QUERY["features_before_redemption"] = FEATURES_BEFORE_REDEMPTION
+BY_QUERY["newest_first"] = TRAINING_TABLE
