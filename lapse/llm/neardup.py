@@ -38,7 +38,7 @@ SIMILARITY = 0.8
 BANDS = 25
 ROWS = 6
 #: In buckets of texts that share a band every pair is compared up to the first size, and up to the second where
-#: texts share a difference from a centre, which few do by chance.
+#: texts share a difference from a centre, which few do by chance.  The second doubles each round, so rounds are few.
 SMALL_BUCKET, SMALL_DIFFERENCE = 6, 16
 
 
@@ -185,7 +185,7 @@ def linked_pairs(members: DataFrame, docs: DataFrame, words: int = WORDS, least:
     links, small_size = None, SMALL_BUCKET
     while not buckets.isEmpty():
         found = saved(compared(saved(bucket_pairs(buckets, small_size), "pairs"), texts, words, least), "compared")
-        small_size = SMALL_DIFFERENCE
+        small_size = max(SMALL_DIFFERENCE, 2 * small_size)
         new = found.where("linked").select("a", "b")
         links = new if links is None else links.union(new)
         buckets = saved(difference_buckets(found), "buckets")
