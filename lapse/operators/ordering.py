@@ -15,18 +15,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+LEAST_BUCKETS = 64
 
 
 def running_sums(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
-                 value_cols: Sequence[str], n_buckets: int = DEFAULT_BUCKETS,
+                 value_cols: Sequence[str], n_buckets: int | None = None,
                  prefix: str = "cum_") -> DataFrame:
     """Add ``cum_<v>``: the sum of ``v`` over the rows of the same group up to this one.
 
     Rows are ordered by ``order_cols`` (the first one numeric); the order must
     be total within a group.  ``group_cols`` are expected to have few values
-    (splits, classes).
+    (splits, classes).  There are as many buckets as shuffle partitions, which
+    follow the size of the data, and ``LEAST_BUCKETS`` at least.
     """
+    n_buckets = n_buckets or max(LEAST_BUCKETS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     group_cols, order_cols, value_cols = list(group_cols), list(order_cols), list(value_cols)
     if not group_cols:
         keep = df.columns
@@ -58,7 +60,7 @@ def running_sums(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[
 
 
 def ordered_rank(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
-                 n_buckets: int = DEFAULT_BUCKETS, name: str = "rank") -> DataFrame:
+                 n_buckets: int | None = None, name: str = "rank") -> DataFrame:
     """1-based position of each row within its group in ``order_cols`` order, exactly."""
     ones = df.withColumn("_one", F.lit(1).cast("long"))
     ranked = running_sums(ones, group_cols, order_cols, ["_one"], n_buckets, prefix="_cum")

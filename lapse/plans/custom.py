@@ -14,6 +14,8 @@ replace-by-date rules as the built-in tables.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lapse.plans.features import load_clean, materialise
@@ -48,23 +50,28 @@ GROUP BY w.as_of, w.customer_id, c.has_email, c.created_at
 """
 
 
-def register_views(spark: SparkSession, data_dir: str, dates) -> None:
-    load_clean(spark, data_dir).createOrReplaceTempView("transactions")
+def register_views(spark: SparkSession, data_dir: str, dates, days: int | None = None) -> None:
+    low, high = (min(dates) - dt.timedelta(days=days), max(dates)) if days and dates else (None, None)
+    load_clean(spark, data_dir, low, high).createOrReplaceTempView("transactions")
     current_customers(read_customers(spark, data_dir)).createOrReplaceTempView("customers_current")
     read_product_lines(spark, data_dir).createOrReplaceTempView("product_lines")
     spark.createDataFrame([(d,) for d in dates], "as_of date").createOrReplaceTempView("snapshot_dates")
 
 
-def feature_query(spark: SparkSession, data_dir: str, sql: str, dates) -> DataFrame:
-    """Evaluate a feature query for all dates in one plan."""
-    register_views(spark, data_dir, [st.to_date(d) for d in dates])
+def feature_query(spark: SparkSession, data_dir: str, sql: str, dates, days: int | None = None) -> DataFrame:
+    """Evaluate a feature query for all dates in one plan.
+
+    With ``days`` the query sees only transactions of so many days before the
+    dates, and the others are not read.
+    """
+    register_views(spark, data_dir, [st.to_date(d) for d in dates], days)
     return spark.sql(sql)
 
 
 def run_feature_query(spark: SparkSession, data_dir: str, store: str, table: str, start, stop,
-                      sql: str = SIGNUP_FEATURES) -> DataFrame:
+                      sql: str = SIGNUP_FEATURES, days: int | None = None) -> DataFrame:
     """Evaluate a feature query for ``start..stop`` and store it as feature table ``table``."""
     dates = st.date_range(start, stop)
-    df = materialise(feature_query(spark, data_dir, sql, dates))
+    df = materialise(feature_query(spark, data_dir, sql, dates, days))
     st.write_snapshots(df, store, table, dates)
     return st.read_snapshots(spark, store, table, df.schema, dates)

@@ -19,8 +19,7 @@ from lapse.operators import evaluation as ev
 from lapse.operators import model as ml
 from lapse.operators import splits
 from lapse.operators.features import MODEL_FEATURES
-from lapse.operators.labels import (KEYS, assemble, latest_snapshot_spine,
-                                    model_table_from_snapshot, training_cohort)
+from lapse.operators.labels import KEYS, assemble, model_table_from_snapshot, training_cohort
 from lapse.plans.features import build_snapshots, materialise
 from lapse.sources import store as st
 from lapse.sources.erased import without_erased
@@ -59,12 +58,8 @@ def write_training_table(table: DataFrame, store: str) -> DataFrame:
 
 def scoring_table(spark: SparkSession, store: str) -> DataFrame:
     """Every key of the newest stored general snapshot with the 25 model features."""
-    tables = {t: st.read_snapshots(spark, store, t, FEATURE_SCHEMAS[t]) for t in FEATURE_SCHEMAS}
-    spine = latest_snapshot_spine(tables["general_features"])
-    newest = tables["general_features"].select(F.max("as_of")).scalar()  # the spine's own subquery, run once
-    parts = {t: df.where(F.col("as_of") == newest) for t, df in tables.items()}
-    return assemble(spine, parts["general_features"], parts["points_features"],
-                    parts["product_features"], parts["transaction_features"])
+    newest = st.newest_stored(spark, store, "general_features")
+    return scoring_table_for_dates(spark, store, [newest] if newest else [])
 
 
 def scoring_table_for_dates(spark: SparkSession, store: str, dates) -> DataFrame:

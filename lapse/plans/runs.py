@@ -230,7 +230,7 @@ def latest_snapshot_spine_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def custom_feature_query(spark: SparkSession, data_dir: str) -> DataFrame:
     store = work_folder(spark, "store")
-    return run_feature_query(spark, data_dir, store, "signup_features", *JUNE)
+    return run_feature_query(spark, data_dir, store, "signup_features", *JUNE, days=21)
 
 
 def feature_store_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:

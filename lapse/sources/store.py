@@ -177,6 +177,15 @@ def completed_dates(spark: SparkSession, store: str, table: str, dates: Iterable
             .select("as_of"))
 
 
+def newest_stored(spark: SparkSession, store: str, table: str) -> dt.date | None:
+    """The newest date of a table that has rows, by the completion log; the table is not read."""
+    log = read_table(spark, table_location(store, COMPLETED), COMPLETED_SCHEMA)
+    if log is None:
+        return None
+    dates = log.where(F.col("table_name") == table).groupBy("as_of").agg(F.max_by("n_rows", "written_at").alias("n"))
+    return dates.where("n > 0").agg(F.max("as_of")).first()[0]
+
+
 def newest_completed(spark: SparkSession, store: str, table: str, before=None) -> dt.date | None:
     """The newest date of a table in the completion log, before a date if one is given."""
     log = read_table(spark, table_location(store, COMPLETED), COMPLETED_SCHEMA)
