@@ -26,7 +26,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapse.llm.hashing import mixed, shingles, word_hashes
@@ -154,24 +154,37 @@ def bucket_pairs(buckets: DataFrame, small_size: int) -> DataFrame:
     return each.union(stars).groupBy("a", "b").agg(F.max("star").alias("star"))
 
 
-def difference_buckets(found: DataFrame) -> DataFrame:
+def difference_buckets(found: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """The next buckets: texts that share a difference from a centre that one of them is not similar to.
 
-    A shared missing shingle alone only matters to a text that is smaller than
-    the centre by more than the other one's excess.
+    The further a text is from the limit, the more of its own shingles a partner
+    must share, ``needed`` of them.  So all but the last one needed can be left
+    out, which are the most common ones.  A shared missing shingle alone only
+    matters to a text that is smaller than the centre by more than the other
+    one's excess.
     """
     stars = found.where(F.size("own") + F.size("lacking") > 0).withColumn("seeks", ~F.col("linked"))
-    bounds = stars.groupBy("b").agg(F.max("smaller").alias("most"), F.min(F.when(F.col("seeks"), F.col("excess"))).alias("least"))
-    stars = stars.join(bounds.where("least IS NOT NULL"), "b")
-    matters = (F.col("seeks") & (F.col("excess") <= F.col("most"))) | (F.col("smaller") >= F.col("least"))
-    sides = F.explode(F.concat(
-        F.transform("own", lambda s: F.xxhash64("b", s)),
-        F.when(matters & (F.col("most") > 0), F.transform("lacking", lambda s: F.xxhash64("b", s, F.lit(1))))
-        .otherwise(F.array().cast("array<bigint>"))))
-    members = saved(stars.select(F.col("a").alias("doc"), F.col("similarity").alias("central"), "seeks",
-                                 sides.alias("key")), "differences")
-    sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("seeks").alias("wanted"))
-    return members.join(sizes.where("n > 1 AND wanted").drop("wanted"), "key")
+    bounds = stars.groupBy("b").agg(F.greatest(F.max("smaller"), F.lit(0)).alias("most"),
+                                    F.min(F.when(F.col("seeks"), F.col("excess"))).alias("nearest"))
+    excess = F.greatest("nearest", F.when(F.col("seeks"), F.col("excess")))
+    stars = stars.join(bounds.where("nearest IS NOT NULL"), "b").withColumn(
+        "needed", F.greatest(F.ceil((excess - least * F.col("most")) / (1 + least) - 1e-6), F.lit(1)))
+    matters = (F.col("seeks") & (F.col("excess") <= F.col("most"))) | (F.col("smaller") >= F.col("nearest"))
+    columns = [F.col("a").alias("doc"), "b", F.col("similarity").alias("central"), "seeks"]
+    own = stars.select(*columns, "needed", F.explode(F.transform("own", lambda s: F.xxhash64("b", s))).alias("key"))
+    lacking = stars.where(matters & (F.col("most") > 0)).select(*columns, F.lit(1).cast("bigint").alias("needed"), F.explode(
+        F.transform("lacking", lambda s: F.xxhash64("b", s, F.lit(1)))).alias("key"))
+
+    def shared(members: DataFrame) -> DataFrame:
+        sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("seeks").alias("wanted"))
+        return members.join(sizes.where("n > 1 AND wanted").drop("wanted"), "key")
+
+    members = saved(own.withColumn("side", F.lit(0)).union(lacking.withColumn("side", F.lit(1))), "differences")
+    sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    commonest = Window.partitionBy("doc", "b", "side").orderBy(F.desc("n"), "key")
+    rare = (members.join(sizes, "key").withColumn("place", F.row_number().over(commonest))
+            .where("place >= needed AND n > 1").drop("n", "place", "needed", "side", "b"))
+    return shared(saved(rare, "rare-differences"))
 
 
 def linked_pairs(members: DataFrame, docs: DataFrame, words: int = WORDS, least: float = SIMILARITY) -> DataFrame | None:
@@ -188,7 +201,7 @@ def linked_pairs(members: DataFrame, docs: DataFrame, words: int = WORDS, least:
         small_size = max(SMALL_DIFFERENCE, 2 * small_size)
         new = found.where("linked").select("a", "b")
         links = new if links is None else links.union(new)
-        buckets = saved(difference_buckets(found), "buckets")
+        buckets = saved(difference_buckets(found, least), "buckets")
     return links
 
 
