@@ -59,13 +59,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = DEFAULT) -> Da
                           _digest(F.substring_index("host", ".", -n), F.substring("path", 1, size)))
                    for n, size in forms]
     expanded = pages.select("*", F.posexplode(F.array(F.lit(""), *expressions)).alias("form", "digest"))
-    matched = expanded.join(rules, (F.substring("digest", 1, PREFIX_DIGITS) == F.col("rule_prefix"))
-                            & (F.col("digest") == F.col("rule_digest")), "left")
+    candidates = expanded.withColumn("rule_prefix", F.substring("digest", 1, PREFIX_DIGITS)).join(rules, "rule_prefix", "left")
     rule = F.concat("rule_host", "rule_path")
-    best = F.max(F.when(F.col("rule_digest").isNotNull(), F.struct(
+    # a candidate may share the prefix by chance; only an equal digest makes it a match
+    best = F.max(F.when(F.col("digest") == F.col("rule_digest"), F.struct(
         F.length(rule), F.length("rule_host"), (F.col("rule_verdict") == "block"), F.col("rule_verdict").alias("verdict"),
         rule.alias("rule"))))
-    judged = matched.groupBy("page_id", "url", "host", "path").agg(
+    judged = candidates.groupBy("page_id", "url", "host", "path").agg(
         best.alias("best"), F.count_if(F.col("form") == 0).cast("int").alias("copies"))
     return judged.select("page_id", "host", "path", F.col("best.rule").alias("rule"),
                          F.coalesce("best.verdict", F.lit(default)).alias("verdict"),

@@ -23,6 +23,28 @@ def test_longest_rule_decides(spark):
     assert urls.judge_urls(pages, urls.rule_table(spark, [])).where("verdict = 'allow'").count() == len(rows) + 1
 
 
+def test_rules_equal_trying_each_one(spark):
+    rng = np.random.default_rng(4)
+    hosts, paths = ["a.b", "b", "x.a.b", "ab", "c.b"], ["/", "/a", "/a/b", "/ab/", "/b"]
+    rules = [(h, p, "block" if (i + j) % 2 else "allow") for i, h in enumerate(hosts) for j, p in enumerate(paths)
+             if rng.random() < 0.4]
+    found = [(rng.choice(["", "x.", "a.", "y.x."]) + rng.choice(hosts), rng.choice(paths) + rng.choice(["", "b/", "/b"]))
+             for _ in range(300)]
+    pages = spark.createDataFrame([(i, f"http://{h}{p}?q") for i, (h, p) in enumerate(found)], "page_id bigint, url string")
+    for r in urls.judge_urls(pages, urls.rule_table(spark, rules)).collect():
+        host, path = found[r["page_id"]]
+        fits = [(len(h + p), len(h), v == "block", h + p, v) for h, p, v in rules
+                if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        assert (r["rule"], r["verdict"]) == (max(fits)[3:] if fits else (None, "allow"))
+
+
+def test_digests_that_share_only_their_prefix_do_not_match(spark, monkeypatch):
+    monkeypatch.setattr(urls, "PREFIX_DIGITS", 0)  # every rule becomes a candidate for every expression
+    pages = spark.createDataFrame([(1, "http://x.com/de/"), (2, "http://x.net/de/")], "page_id bigint, url string")
+    got = {r["page_id"]: r["rule"] for r in urls.judge_urls(pages, urls.rule_table(spark)).collect()}
+    assert got == {1: "com/de/", 2: None}
+
+
 def test_archives_give_back_every_page(spark, scratch):
     table = [(5, "http://a/\r\nb ü", "<p>ä</p>"), (3, None, "<p>ä</p>"), (4, "http://c", None), (9, "http://d", ""),
              (7, "http://e", "x" * 3_000_000), (8, "http://f", "tail")]
