@@ -2,8 +2,8 @@
 
 Each document gets a rate, how often the mix takes it.  Among all rates that
 bring every source to its target number of words, those closest in entropy to
-taking each document once are exponentially tilted by the document's size.  The
-tilts are the solution of a convex dual, found by Newton steps whose sums Spark
+taking each document once are exponentially tilted by the document's size, up to
+the limit on copies.  The tilts are the solution of a convex dual, found by Newton steps whose sums Spark
 takes over all documents.  Rates then become whole numbers of copies whose
 sums stay as close to the target as the shortest documents allow.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 from itertools import cycle
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapse.llm.shared import WORD, rank_within, saved
@@ -43,9 +43,9 @@ def source_targets(sizes: dict[str | None, int], weights: tuple[int, ...] = WEIG
     return targets
 
 
-def _rate(tilt, size, most: int):
-    """1 without a tilt, and between 0 and ``most`` for any."""
-    return most / (1 + (most - 1) * F.exp(-tilt * size))
+def _rate(tilt: Column, size: Column, most: int) -> Column:
+    """An exponential tilt that stops at ``most``: 1 without a tilt."""
+    return F.least(F.lit(float(most)), F.exp(tilt * size))
 
 
 def balance(cells: DataFrame, targets: dict[str | None, float], totals: dict[str | None, int],
@@ -66,7 +66,7 @@ def balance(cells: DataFrame, targets: dict[str | None, float], totals: dict[str
         rate = _rate(F.col("tilt"), F.col("size"), most)
         sums = (cells.join(F.broadcast(tilts), F.col("source").eqNullSafe(F.col("of")))  # a row for each source
                 .groupBy("of").agg(F.sum(F.col("n") * F.col("size") * rate).alias("words"),
-                                   F.sum(F.col("n") * F.col("size") ** 2 * rate * (1 - rate / most)).alias("slope"))
+                                   F.sum(F.when(rate < most, F.col("n") * F.col("size") ** 2 * rate).otherwise(0.0)).alias("slope"))
                 .collect())
         for s, words, slope in sums:
             tilt, low, high = state[s]

@@ -258,6 +258,24 @@ def test_mix_meets_targets_and_limits(spark, docs, none):
     assert mixing.copies_of(none).count() == 0
 
 
+def test_tilts_are_those_of_a_plain_search(spark):
+    rng = np.random.default_rng(6)
+    sizes = {s: (rng.pareto(1.2, 2000) * 30 + 1).astype(int).tolist() for s in ("low", "high", "nearly all")}
+    totals = {s: sum(v) for s, v in sizes.items()}
+    targets = {"low": 0.2 * totals["low"], "high": 1.7 * totals["high"], "nearly all": 2.99 * totals["nearly all"]}
+    cells = spark.createDataFrame([(s, size, n) for s, v in sizes.items() for size, n in Counter(v).items()],
+                                  "source string, size bigint, n bigint")
+    got = mixing.balance(cells, targets, totals)
+    for source, own in sizes.items():
+        own = np.array(own)
+        low, high = -50.0, 50.0
+        for _ in range(200):
+            middle = (low + high) / 2
+            words = (own * np.exp(np.minimum(middle * own, np.log(3)))).sum()
+            low, high = (middle, high) if words < targets[source] else (low, middle)
+        assert abs(got[source] - low) <= 1e-4 * abs(low)
+
+
 def test_targets_stop_at_three_times_the_source():
     targets = mixing.source_targets({"a": 1000, "b": 10, None: 500, "c": 700})
     assert targets["b"] == 30.0 and abs(sum(targets.values()) - 2210) < 1e-6
