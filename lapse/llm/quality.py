@@ -129,7 +129,7 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS) -> np.nd
             weights = vectors @ (layer[1] - layer[0])
         yield pa.RecordBatch.from_pydict({"weights": [weights.tobytes()]})
 
-    rows = sample.select("doc_id", F.col("text").cast("string"), "quality").coalesce(1).mapInArrow(
+    rows = sample.select("doc_id", F.col("text").cast("string"), "quality").repartition(1).mapInArrow(
         learn, "weights binary").collect()
     return np.frombuffer(rows[0][0], np.float32) if rows else np.zeros(1 << BUCKET_BITS, np.float32)
 
