@@ -4,7 +4,7 @@ Lines are normalised and hashed, and the documents of a host that hold a line
 are counted.  Lines above the limit are boilerplate and are removed; a document
 that loses nearly all its words that way is rejected.  Versions of one document
 count once, or a page that was copied often would condemn its own text: a
-document is known by its rarest other line.  A line that begins or ends like a
+document is known by its rarest other line.  A line with nearly the words of a
 more frequent one is an edited copy of that, and makes no document of its own.
 
 Everything is a DataFrame expression; texts never leave the JVM.
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapse.llm.shared import saved
+from lapse.llm.shared import look_up, saved
 
 #: A text with fewer words fails.
 LEAST_WORDS = 50
@@ -23,8 +23,12 @@ LEAST_WORDS = 50
 MOST_REPEATED = 50
 #: A line in more documents of one host is removed.
 LINE_DOCUMENTS = 10
-#: So many equal words at its beginning or end make a line an edited copy of a more frequent one.
+#: Lines with so many equal words at their beginning or end are compared.
 END_WORDS = 4
+#: A line is compared by so many of its words, those with the smallest hashes.
+SKETCH_WORDS = 12
+#: Lines that share this part of their words are edited copies.
+EDITED_COPY = 2 / 3
 #: A document is rejected if less than this share of its words is left.
 LEAST_LEFT = 0.2
 
@@ -79,6 +83,32 @@ def _hashed(line: Column) -> Column:
     return F.xxhash64(F.lower(F.trim(line)))
 
 
+def _sketch(line: Column) -> Column:
+    """The smallest hashes of a line's words."""
+    hashes = F.transform(F.split(F.lower(F.trim(line)), _SPACE_RUN), lambda word: F.hash(word))
+    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, SKETCH_WORDS)
+
+
+def edited_copies(lines: DataFrame) -> DataFrame:
+    """``key`` of every line that is an edited copy of a more frequent one.
+
+    ``lines`` is a written table with a row for each line: ``key``, in ``n``
+    pages, hashes of its first (``head``) and last words (``tail``), ``sketch``.
+    A line is compared with the most frequent one that begins like it and the
+    most frequent one that ends like it; of equally frequent ones the larger key counts.
+    """
+    found = None
+    for end in ("head", "tail"):
+        first = saved(lines.groupBy(end).agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("n", "key", "sketch")).alias("first"))
+                      .where("n > 1"), f"first-by-{end}")
+        pairs = look_up(lines.select(end, "key", "sketch"), first, [end]).where("key != first.key")
+        both = F.slice(F.sort_array(F.array_union("sketch", "first.sketch")), 1, SKETCH_WORDS)
+        common = F.array_intersect(both, F.array_intersect("sketch", "first.sketch"))
+        keys = pairs.where(F.size(common) >= EDITED_COPY * F.size(both)).select("key")
+        found = keys if found is None else found.union(keys)
+    return found.distinct()
+
+
 def common_lines(docs: DataFrame, host: str = "source", most: int = LINE_DOCUMENTS) -> DataFrame:
     """Occurrences of lines above the limit: ``doc_id``, ``text_hash``, ``line`` (a hash) and their ``words``."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -86,7 +116,7 @@ def common_lines(docs: DataFrame, host: str = "source", most: int = LINE_DOCUMEN
         F.lit("line"), _hashed(x), F.lit("at"), i, F.lit("words"), F.size(F.split(F.trim(x), _SPACE_RUN)),
         F.lit("head"), F.xxhash64(F.substring_index(F.lower(F.trim(x)), " ", END_WORDS)),
         F.lit("tail"), F.xxhash64(F.substring_index(F.lower(F.trim(x)), " ", -END_WORDS)),
-        F.lit("ink"), x.rlike(_INK)))
+        F.lit("sketch"), _sketch(x), F.lit("ink"), x.rlike(_INK)))
 
     def of_host(column: str, name: str) -> Column:
         return F.xxhash64(F.col("host").isNull(), "host", column).alias(name)
@@ -94,19 +124,18 @@ def common_lines(docs: DataFrame, host: str = "source", most: int = LINE_DOCUMEN
     lines = (docs.select("doc_id", F.col(host).cast("string").alias("host"), text.alias("text"))
              .select("doc_id", "host", F.xxhash64("text").alias("text_hash"), F.inline(hashed)).where("ink")
              .select("doc_id", "text_hash", "at", "line", "words", of_host("line", "key"),
-                     of_host("text_hash", "page"), of_host("head", "head"), of_host("tail", "tail")))
+                     of_host("text_hash", "page"), of_host("head", "head"), of_host("tail", "tail"), "sketch"))
     lines = saved(lines, "lines")
     # equal texts of a host are one page
-    shared = saved(lines.select("key", "page", "head", "tail").distinct().groupBy("key", "head", "tail")
+    shared = saved(lines.select("key", "page").distinct().groupBy("key")
                    .agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared-lines")
     often = shared.where(F.col("n") > most).select("key")
     held = saved(lines.join(often, "key").select("key", "page").distinct(), "held-lines")
-    inside = (lines.join(held.select("page").distinct(), "page", "left_semi")
-              .select("page", "key", "head", "tail").distinct()
-              .join(shared.select("key", "n"), "key", "left").withColumn("n", F.coalesce("n", F.lit(1))))
-    for end in ("head", "tail"):
-        inside = inside.join(shared.groupBy(end).agg(F.max("n").alias(f"{end}_n")), end, "left")
-    own = inside.where(F.greatest("n", "head_n", "tail_n") == F.col("n"))
+    inside = lines.join(held.select("page").distinct(), "page", "left_semi")
+    known = saved(inside.groupBy("key").agg(*[F.first(c).alias(c) for c in ("head", "tail", "sketch")])
+                  .join(shared, "key", "left").withColumn("n", F.coalesce("n", F.lit(1))), "known-lines")
+    own = (inside.select("page", "key").distinct().join(known.select("key", "n"), "key")
+           .join(edited_copies(known), "key", "left_anti"))
     rarest = own.groupBy("page").agg(F.min(F.struct("n", "key")).alias("first"), F.slice(
         F.sort_array(F.collect_list(F.struct("n", "key"))), 2, 1).alias("next"))
     other = F.when(F.col("first.key") == F.col("key"), F.get("next", F.lit(0))["key"]).otherwise(F.col("first.key"))

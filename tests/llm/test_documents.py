@@ -139,6 +139,30 @@ def test_several_shared_lines_go_whatever_their_length(spark):
     assert all(kept[i] == text for i, text, _ in table if i >= 200)
 
 
+@pytest.mark.parametrize("extra", [0, 1])
+def test_own_lines_that_begin_alike_are_no_edited_copies(spark, extra):
+    menu, notice = prose(710, 12), prose(711, 20)
+    own = [f"this page tells about {prose(i, 60)}" for i in range(300)]
+    table = [(i, f"{menu}\n{line}\n{notice}", "h") for i, line in enumerate(own)]
+    table += [(1000, f"{own[7]}\n{prose(5000, 60)}", "h")] * extra  # repeats a line of another page
+    kept = {r["doc_id"]: r["text"] for r in rules.clean_documents(
+        spark.createDataFrame(table, "doc_id bigint, text string, source string")).collect()}
+    assert len(kept) == len(table) and all(kept[i] == own[i] for i in range(300))
+
+
+def test_removed_lines_equal_a_plain_count(spark):
+    rng = np.random.default_rng(8)
+    pool = [prose(2000 + k, 8) for k in range(30)]
+    table = [(i, "\n".join([prose(i, 60), *rng.choice(pool, rng.integers(0, 12), replace=False)]), f"h{i % 3}")
+             for i in range(120)]
+    table += [(500 + i, *table[i][1:]) for i in range(30)]  # copies count once
+    found = Counter((host, line) for host, text in {(h, t) for _, t, h in table} for line in text.split("\n"))
+    kept = {r["doc_id"]: r["text"] for r in rules.clean_documents(
+        spark.createDataFrame(table, "doc_id bigint, text string, source string")).collect()}
+    for i, text, host in table:
+        assert kept[i] == "\n".join(x for x in text.split("\n") if found[host, x] <= rules.LINE_DOCUMENTS)
+
+
 def test_near_copies_share_a_class(docs, none):
     got = {r["doc_id"]: r["class_id"] for r in neardup.duplicate_classes(docs).collect()}
     assert got == {0: 0, 1: 0, 2: 0, 3: 3, 4: 3, 5: 3} | {i: i for i in range(6, 12)}
