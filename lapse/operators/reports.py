@@ -81,18 +81,21 @@ def points_balance(clean: DataFrame) -> DataFrame:
                 (F.col("earned") + F.col("redeemed")).alias("balance"), "last_ts")
 
 
+def categories_of(product: str) -> Column:
+    """The categories that a product name matches; 'other' if none or if it is null."""
+    tags = [F.when(F.coalesce(matches_category(product, p), F.lit(False)), F.lit(c)) for c, p in CATEGORY_PATTERNS.items()]
+    matched = F.filter(F.array(*tags), lambda x: x.isNotNull())
+    return F.when(F.size(matched) > 0, matched).otherwise(F.array(F.lit("other")))
+
+
 def category_points_daily(pairs: DataFrame) -> DataFrame:
     """Lines and points per event day and product category (overlapping matches count in each).
 
     ``pairs`` holds one row per clean transaction and product line.  A line
     matching no category, or with a null product, is 'other'.
     """
-    tags = [F.when(F.coalesce(matches_category("product", p), F.lit(False)), F.lit(c))
-            for c, p in CATEGORY_PATTERNS.items()]
-    matched = F.filter(F.array(*tags), lambda x: x.isNotNull())
-    cats = F.when(F.size(matched) > 0, matched).otherwise(F.array(F.lit("other")))
     return (pairs.select(F.to_date("ts").alias("event_day"), "points",
-                         F.explode(cats).alias("category"))
+                         F.explode(categories_of("product")).alias("category"))
             .groupBy("event_day", "category")
             .agg(F.count(F.lit(1)).alias("n_lines"),
                  F.coalesce(F.sum("points"), F.lit(0)).cast("long").alias("points")))
@@ -209,3 +212,52 @@ def feature_drift(reference: DataFrame, current: DataFrame, features: Sequence[s
             .select(by, "feature", "n_rows", "mean", "null_share", "ref_mean",
                     F.try_divide(F.col("mean") - F.col("ref_mean"),
                                  F.when(F.col("ref_std") > 0, F.col("ref_std"))).alias("shift")))
+
+
+def balances_before(clean: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``wanted`` (``customer_id``, ``as_of``) with the customer's ``balance`` of points before that day.
+
+    Requests take their place among the customer's daily sums, and a running
+    sum answers them, so no date is joined with the history before it.
+    """
+    moves = (clean.groupBy("customer_id", F.to_date("ts").alias("as_of"))
+             .agg(F.coalesce(F.sum("points"), F.lit(0)).alias("points")).withColumn("asked", F.lit(0)))
+    asked = wanted.select("customer_id", "as_of", F.lit(0).cast("bigint").alias("points"), F.lit(1).alias("asked"))
+    before = (Window.partitionBy("customer_id").orderBy("as_of", F.desc("asked"))
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (moves.unionByName(asked).withColumn("balance", F.sum("points").over(before))
+            .where("asked = 1").select("customer_id", "as_of", "balance"))
+
+
+def value_at_risk(scores: DataFrame, clean: DataFrame, threshold: Column) -> DataFrame:
+    """Per date: customers scored at or above ``threshold`` and the points they hold.
+
+    ``balance`` adds up all their balances, ``spendable`` only those above 0.
+    Dates with nobody at risk stay, with zeros.
+    """
+    held = balances_before(clean, scores.where(F.col("score") >= threshold).select("customer_id", "as_of"))
+    sums = held.groupBy("as_of").agg(F.count(F.lit(1)).alias("customers"), F.sum("balance").alias("balance"),
+                                     F.sum(F.greatest("balance", F.lit(0))).alias("spendable"))
+    return scores.select("as_of").distinct().join(sums, "as_of", "left").select(
+        "as_of", threshold.alias("threshold"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("customers", "balance", "spendable")])
+
+
+def retention_by_first_product(rows: DataFrame, clean: DataFrame, lines: DataFrame) -> DataFrame:
+    """Churn rate of labelled ``rows`` by the product categories of the customer's first earning transaction.
+
+    A row counts in each category among that transaction's lines, and in 'none'
+    if it has no line or came after the row's date.
+    """
+    first = (clean.where("points > 0").groupBy("customer_id")
+             .agg(F.min_by("txn_id", F.struct("ts", "txn_id")).alias("txn_id"), F.min("ts").alias("first_ts")))
+    ways = (first.join(lines.select("txn_id", "product"), "txn_id")
+            .select("customer_id", "first_ts", F.explode(categories_of("product")).alias("category"))
+            .groupBy("customer_id").agg(F.min("first_ts").alias("first_ts"), F.collect_set("category").alias("found")))
+    category = F.when(F.col("first_ts") < F.col("as_of").cast("timestamp_ntz"), F.col("found")) \
+        .otherwise(F.array(F.lit("none")))
+    return (rows.select("as_of", "customer_id", "churned").join(ways, "customer_id", "left")
+            .select("customer_id", "churned", F.explode(category).alias("category")).groupBy("category")
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("customer_id").alias("customers"),
+                 F.count_if(F.col("churned") == 1).alias("churned"))
+            .withColumn("churn_rate", F.col("churned") / F.col("n_rows")))

@@ -672,3 +672,44 @@ FROM redeemed r ASOF LEFT JOIN g ON r.customer_id = g.customer_id AND r.tx_date
 
 BY_QUERY["features_before_redemption"] = FEATURES_BEFORE_REDEMPTION
 BY_QUERY["newest_first"] = TRAINING_TABLE
+
+CUSTOMER_VALUE_AT_RISK = f"""WITH {BEST_F1_CTES},
+t AS (SELECT (SELECT threshold FROM best WHERE split = 'dev') AS threshold),
+tx AS (SELECT txn_id, min(customer_id) AS customer_id, min(ts) AS ts, min(points) AS points FROM point_transactions
+       WHERE txn_id IS NOT NULL AND customer_id IS NOT NULL AND ts IS NOT NULL GROUP BY txn_id),
+sc AS ({STAND_IN_SCORES_SEPTEMBER}),
+held AS (SELECT sc.as_of, sc.customer_id, coalesce(sum(tx.points), 0) AS balance
+         FROM sc JOIN t ON sc.score >= t.threshold
+         JOIN tx ON tx.customer_id = sc.customer_id AND tx.ts < CAST(sc.as_of AS TIMESTAMP) GROUP BY 1, 2),
+days AS (SELECT DISTINCT as_of FROM sc)
+SELECT d.as_of, t.threshold, count(h.customer_id) AS customers, CAST(coalesce(sum(h.balance), 0) AS BIGINT) AS balance,
+       CAST(coalesce(sum(greatest(h.balance, 0)), 0) AS BIGINT) AS spendable
+FROM days d CROSS JOIN t LEFT JOIN held h ON h.as_of = d.as_of GROUP BY 1, 2"""
+
+RETENTION_BY_FIRST_PRODUCT = f"""WITH tr AS ({TRAINING_TABLE}), {CLEAN}, cats AS ({_CATEGORY_ROWS}),
+earned AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY ts, txn_id) AS r FROM clean WHERE points > 0),
+lines AS (SELECT e.customer_id, e.ts, {lower_ascii('l.product')} AS folded
+          FROM earned e JOIN product_lines l ON l.txn_id = e.txn_id WHERE e.r = 1),
+tags AS (SELECT DISTINCT l.customer_id, l.ts, coalesce(c.category, 'other') AS category
+         FROM lines l LEFT JOIN cats c ON contains(l.folded, c.pattern))
+SELECT coalesce(g.category, 'none') AS category, count(*) AS n_rows, count(DISTINCT tr.customer_id) AS customers,
+       count(CASE WHEN tr.churned = 1 THEN 1 END) AS churned,
+       count(CASE WHEN tr.churned = 1 THEN 1 END) / count(*) AS churn_rate
+FROM tr LEFT JOIN tags g ON g.customer_id = tr.customer_id AND g.ts < CAST(tr.as_of AS TIMESTAMP) GROUP BY 1"""
+
+#: A day is alerted if no later one was known when its quiet days were over.
+CHURN_ALERTS = """WITH seen AS (
+  SELECT customer_id, CAST(ts AS DATE) AS day, min(loaded_at) AS known FROM point_transactions
+  WHERE txn_id IS NOT NULL AND customer_id IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2),
+due AS (SELECT *, greatest(day + 22, CAST(known AS DATE) + 1) AS alert_day FROM seen)
+SELECT customer_id, day AS last_day, alert_day,
+       CAST(EXISTS (SELECT 1 FROM seen s WHERE s.customer_id = d.customer_id AND s.day > d.day AND s.day < d.alert_day)
+            AS INTEGER) AS withdrawn
+FROM due d
+WHERE CAST(alert_day AS TIMESTAMP) <= (SELECT max(loaded_at) FROM point_transactions)
+  AND NOT EXISTS (SELECT 1 FROM seen s WHERE s.customer_id = d.customer_id AND s.day > d.day
+                  AND s.known < CAST(d.alert_day AS TIMESTAMP))"""
+
+BY_QUERY["customer_value_at_risk"] = CUSTOMER_VALUE_AT_RISK
+BY_QUERY["retention_by_first_product"] = RETENTION_BY_FIRST_PRODUCT
+BY_QUERY["stream_churn_alerts"] = CHURN_ALERTS

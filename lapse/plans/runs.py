@@ -20,8 +20,10 @@ from lapse.operators import maintenance, reports, splits
 from lapse.operators.activity import active_day_gaps, daily_activity
 from lapse.operators.features import (GENERAL_COLUMNS, MODEL_FEATURES, fill_gap_indicator, general_features, rfm,
                                       transaction_features)
+from lapse.operators.intervals import metric_intervals
 from lapse.operators.labels import (churn_labels, cohort_keys, latest_snapshot_spine, newest_first,
                                     with_newest_snapshot)
+from lapse.operators.summaries import active_in_periods, daily_sketches
 from lapse.plans import features as fp
 from lapse.plans import ingest as ip
 from lapse.plans import modeling
@@ -273,6 +275,18 @@ def approx_distinct_active_customers(spark: SparkSession, data_dir: str) -> Data
     return reports.approx_distinct_active(clean(spark, data_dir))
 
 
+def active_customers_by_period(spark: SparkSession, data_dir: str, start: str = "2024-01-01",
+                               stop: str = SEPTEMBER[1], lengths: tuple[int, ...] = (1, 7, 28, 91)) -> DataFrame:
+    """Store a sketch per day, then answer the periods of all ``lengths`` that end on each date from these alone."""
+    stored = work_folder(spark, "daily_sketches")
+    sketches = daily_sketches(clean(spark, data_dir))
+    sketches.write.parquet(stored)
+    last = F.explode(F.sequence(F.lit(d(start)), F.lit(d(stop)))).alias("last_day")
+    periods = (spark.range(1).select(last).withColumn("days", F.explode(F.array(*map(F.lit, lengths))))
+               .select(F.expr("date_sub(last_day, days - 1)").alias("first_day"), "last_day"))
+    return active_in_periods(periods, spark.read.schema(sketches.schema).parquet(stored))
+
+
 def approx_score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = general_scores(spark, data_dir, *SEPTEMBER)
     return reports.approx_quantiles(scores, [i / 10 for i in range(1, 10)])
@@ -287,6 +301,13 @@ def campaign_target_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.campaign_tiers(general_scores(spark, data_dir, "2024-09-30", "2024-09-30"))
 
 
+def customer_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points held in September by customers scored at or above the threshold tuned on the training table."""
+    scores = fp.materialise(general_scores(spark, data_dir, *SEPTEMBER))
+    return reports.value_at_risk(scores, fp.load_clean(spark, data_dir, None, SEPTEMBER[1]),
+                                 ev.tuned_threshold(scored(spark, data_dir), "dev"))
+
+
 def backtest_scores_vs_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = general_scores(spark, data_dir, *JUNE, horizon=HORIZON)
     return reports.backtest(scored.drop("churned"), scored.select("as_of", "customer_id", "churned"))
@@ -375,6 +396,11 @@ def churn_rate_by_email_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.rate_by(rows, "has_email")
 
 
+def retention_by_first_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.retention_by_first_product(training(spark, data_dir), clean(spark, data_dir),
+                                              read_product_lines(spark, data_dir))
+
+
 # ---------------------------------------------------------------- evaluation on the stand-in score
 
 def scored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -427,6 +453,11 @@ def threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.threshold_report(scored(spark, data_dir))
 
 
+def metric_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every metric of the stand-in score with its 95% confidence interval over redrawn customers."""
+    return metric_intervals(scored(spark, data_dir))
+
+
 def run_metrics(spark: SparkSession, data_dir: str, run_id: str = "standin-1") -> DataFrame:
     history = work_folder(spark, "runs")
     s = scored(spark, data_dir)

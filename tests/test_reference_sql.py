@@ -63,6 +63,8 @@ RUNS = {
     "late_rows_affected_dates": runs.late_rows_affected_dates,
     "features_before_redemption": runs.features_before_redemption,
     "newest_first": runs.newest_first_run,
+    "customer_value_at_risk": runs.customer_value_at_risk,
+    "retention_by_first_product": runs.retention_by_first_product,
 }
 
 
