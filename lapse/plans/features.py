@@ -183,6 +183,22 @@ def check_store(spark: SparkSession, store: str, start, stop,
     return reduce(DataFrame.unionByName, parts)
 
 
+def calendar_gaps(spark: SparkSession, store: str, start, stop, tables: Sequence[str] = ALL_TABLES) -> DataFrame:
+    """Dates of the range without stored rows, per table, and whether a run found nothing to store or never came.
+
+    ``status`` is 'empty' or 'never_built'.  A reversed range has no dates.
+    """
+    dates = date_range(start, stop)
+    if not dates:
+        return spark.createDataFrame([], "table_name string, as_of date, status string")
+    gaps = []
+    for table in tables:
+        built = completed_dates(spark, store, table, dates).withColumn("built", F.lit(True))
+        gaps.append(stored_counts(spark, store, table, dates).where("n_rows = 0").join(built, "as_of", "left").select(
+            "table_name", "as_of", F.when(F.col("built"), F.lit("empty")).otherwise(F.lit("never_built")).alias("status")))
+    return reduce(DataFrame.unionByName, gaps)
+
+
 def rebuild_after_late_rows(spark: SparkSession, data_dir: str, store: str, mark: Column,
                             start, stop, tables: Sequence[str] = ALL_TABLES,
                             raw: DataFrame | None = None,

@@ -241,6 +241,16 @@ def feature_store_quality_checks(spark: SparkSession, data_dir: str) -> DataFram
     return fp.check_store(spark, store, *JUNE)
 
 
+def snapshot_calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a store around New Year in three runs that leave out dates and tables, then list what is missing."""
+    store = work_folder(spark, "store")
+    for start, stop, tables in (("2023-12-28", "2024-01-10", fp.ALL_TABLES),
+                                ("2024-01-11", "2024-01-15", ("general_features", "transaction_features")),
+                                ("2024-01-18", "2024-01-31", fp.ALL_TABLES)):
+        fp.backfill(spark, data_dir, store, start, stop, tables)
+    return fp.calendar_gaps(spark, store, "2023-12-25", "2024-01-31")
+
+
 def late_rows_affected_dates(spark: SparkSession, data_dir: str,
                              mark: str = "2024-07-01 00:00:00") -> DataFrame:
     late = maintenance.late_transactions(read_transactions(spark, data_dir),
