@@ -54,3 +54,18 @@ def test_long_words_that_differ_late_stay_apart(spark):
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     got = {r["doc_id"]: r["class_id"] for r in neardup.duplicate_classes(rows).collect()}
     assert got == {0: 0, 1: 1, 2: 0}
+
+
+def test_copies_edited_in_different_places_are_not_compared_with_each_other(spark):
+    rng = np.random.default_rng(3)
+    base = [f"w{k}" for k in range(300)]
+    texts = [base]
+    for i in range(1, 400):
+        texts.append(list(base))
+        for at in rng.choice(300, rng.integers(4, 12), replace=False):
+            texts[i][at] = f"new{i}-{at}" if at % 3 else ""
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    stars = spark.createDataFrame([(i, 0, True) for i in range(1, 400)], "a bigint, b bigint, star boolean")
+    found = neardup.compared(stars, docs).localCheckpoint()
+    assert 0 < found.where("linked").count() < 399
+    assert neardup.bucket_pairs(neardup.difference_buckets(found), neardup.SMALL_DIFFERENCE).count() < 3 * 400
