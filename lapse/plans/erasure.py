@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lapse.plans.features import materialise
 from lapse.plans.ingest import lake_path
+from lapse.session import work_folder
 from lapse.sources.erased import add_erased, read_erased, split_erased
 from lapse.sources.schemas import FEATURE_SCHEMAS
 from lapse.sources.store import COMPLETED, read_table, replace_partitions, table_location, write_snapshots
@@ -38,7 +39,10 @@ def write_product_lines(lines: DataFrame, lake: str) -> None:
 def list_keys(requested: DataFrame, lake: str) -> DataFrame:
     """Add the requested customers, and every transaction a delivery ties to them, to the erased keys."""
     spark = requested.sparkSession
-    asked = materialise(requested.select("customer_id").where("customer_id IS NOT NULL").distinct())
+    # as files, since Spark knows their size and need not shuffle the log to look up a few customers
+    folder = work_folder(spark, "asked")
+    requested.select("customer_id").where("customer_id IS NOT NULL").distinct().write.parquet(folder)
+    asked = spark.read.parquet(folder)
     found = asked.select("customer_id", F.lit(None).cast("string").alias("txn_id"))
     for table in ("clean_log", "quarantine"):
         rows = read_table(spark, lake_path(lake, table))

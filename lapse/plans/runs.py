@@ -178,9 +178,10 @@ def read_feature_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
                              ["2024-06-03", "2024-06-17", "2024-07-15"])
 
 
-def general_scores(spark: SparkSession, data_dir: str, start, stop, horizon=None) -> DataFrame:
+def general_scores(spark: SparkSession, data_dir: str, start, stop, horizon=None,
+                   clean: DataFrame | None = None) -> DataFrame:
     """Stand-in score history: (recency + 40 div frequency) / 62 on general snapshot rows."""
-    snap = fp.build_snapshots(spark, data_dir, start, stop, with_products=False, horizon=horizon)
+    snap = fp.build_snapshots(spark, data_dir, start, stop, with_products=False, horizon=horizon, clean=clean)
     score = ((F.col("recency_days") + F.floor(F.lit(40) / F.col("frequency_days")))
              .cast("double") / F.lit(62.0))
     extra = ["churned"] if horizon else []
@@ -216,8 +217,10 @@ def erase_customer_data(spark: SparkSession, data_dir: str) -> DataFrame:
     ip.ingest(read_transactions(spark, data_dir), lake)
     customers = modeling.merge_customers(read_customers(spark, data_dir), lake)
     write_product_lines(read_product_lines(spark, data_dir), lake)
-    fp.backfill(spark, data_dir, store, *SEPTEMBER, clean=ip.read_clean_log(spark, lake))
-    scores = fp.materialise(general_scores(spark, data_dir, *SEPTEMBER).withColumnRenamed("score", "churn_probability"))
+    clean = ip.read_clean_log(spark, lake)
+    fp.backfill(spark, data_dir, store, *SEPTEMBER, clean=clean)
+    scores = fp.materialise(general_scores(spark, data_dir, *SEPTEMBER, clean=clean)
+                            .withColumnRenamed("score", "churn_probability"))
     modeling.write_scores(scores, store, st.date_range(*SEPTEMBER))
     return erase_customers(customers.where("has_email IS NULL"), lake, store)
 

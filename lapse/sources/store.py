@@ -95,8 +95,10 @@ def replace_partitions(df: DataFrame, location: str, partition_col: str,
     a rerun with the same input leaves the same table.  Before the write the
     rows are range-partitioned by (partition value, row hash): each task then
     writes to one or two partition folders, and a large partition is still
-    spread over several tasks.  ``df`` is read twice (its counts, then its
-    rows), so callers pass materialised rows.  Returns rows written per value.
+    spread over several tasks.  Rows that lie together already, as those read
+    from such a table do, are written where they are.  ``df`` is read twice (its
+    counts, then its rows), so callers pass materialised rows.  Returns rows
+    written per value.
     """
     spark = df.sparkSession
     values = list(values)
@@ -104,11 +106,15 @@ def replace_partitions(df: DataFrame, location: str, partition_col: str,
         return {}
     typed = [to_date(v) for v in values] if partition_col == "as_of" else values
     rows = df.where(F.col(partition_col).isin(typed))
-    counts = {r[0]: r[1] for r in rows.groupBy(partition_col).count().collect()}
+    lying = rows.select(partition_col, F.spark_partition_id().alias("_task")).groupBy(partition_col, "_task").count() \
+        .groupBy(partition_col).agg(F.sum("count"), F.count(F.lit(1))).collect()
+    counts = {r[0]: r[1] for r in lying}
     if counts:
         others = [c for c in df.columns if c != partition_col]
-        spread = rows.repartitionByRange(F.col(partition_col), F.xxhash64(*others))
-        (spread.write.mode("overwrite")
+        # each task writes a file for every value it holds
+        if sum(r[2] for r in lying) > len(counts) + int(spark.conf.get("spark.sql.shuffle.partitions")):
+            rows = rows.repartitionByRange(F.col(partition_col), F.xxhash64(*others))
+        (rows.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col)
          .parquet(location))

@@ -35,6 +35,12 @@ def test_replace_listed_dates_only_and_clear_empty_ones(spark, scratch):
     assert {r["as_of"]: r["n_rows"] for r in counts.collect()}[dt.date(2024, 6, 2)] == 0
 
 
+def test_rows_that_lie_together_are_written_as_they_lie(spark, scratch):
+    rows = spark.range(0, 1000, 1, 1).selectExpr("id", "'a' AS part").checkpoint()
+    assert st.replace_partitions(rows, f"{scratch}/t", "part", ["a"]) == {"a": 1000}
+    assert [r["id"] for r in spark.read.parquet(f"{scratch}/t").collect()] == list(range(1000))
+
+
 def test_unlisted_rows_are_not_written(spark, scratch):
     rows = general(spark, dt.date(2024, 5, 30), dt.date(2024, 6, 2)).checkpoint()
     st.write_snapshots(rows, scratch, "general_features", ["2024-05-31"])
