@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lapse.llm import neardup
 from lapse.llm.hashing import word_hashes
@@ -69,3 +70,27 @@ def test_copies_edited_in_different_places_are_not_compared_with_each_other(spar
     found = neardup.compared(stars, docs).localCheckpoint()
     assert 0 < found.where("linked").count() < 399
     assert neardup.bucket_pairs(neardup.difference_buckets(found), neardup.SMALL_DIFFERENCE).count() < 3 * 400
+
+
+def test_copies_that_lack_the_same_do_not_seek_each_other(spark):
+    rng = np.random.default_rng(4)
+    base = [f"w{k}" for k in range(80)]
+    texts = [base]
+    for i in range(1, 300):
+        texts.append(list(base))
+        for at in rng.choice(80, 5, replace=False):
+            texts[i][at] = f"new{i}-{at}"
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    stars = spark.createDataFrame([(i, 0, True) for i in range(1, 300)], "a bigint, b bigint, star boolean")
+    buckets = neardup.difference_buckets(neardup.compared(stars, docs).localCheckpoint())
+    meetings = buckets.groupBy("key").agg((F.count_if("sought") * F.count_if("seeks")).alias("n"))
+    assert (meetings.agg(F.sum("n")).first()[0] or 0) < 3 * 300
+
+
+def test_shortened_copies_are_linked_to_each_other(spark):
+    base = [f"w{k}" for k in range(100)]
+    texts = [base] + [base[:74 + i % 3] for i in range(1, 90)]  # too short for the base, but nearly equal
+    texts = [" ".join(t + [f"end{i}"]) for i, t in enumerate(texts)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r["doc_id"]: r["class_id"] for r in neardup.duplicate_classes(rows, bands=60, rows=4).collect()}
+    assert [got[i] for i in range(90)] == classes_by_all_pairs([t.split() for t in texts])
